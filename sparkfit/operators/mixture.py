@@ -137,6 +137,7 @@ def gmm_fit(df: DataFrame, value: str, by: Sequence[str] = (), tol: float | None
     try:
         mom = collect_stats(sample, [F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"),
                                      F.stddev_pop("x").alias("sd")], not by)
+        n_groups = int(mom[GROUP].max()) + 1 if len(mom) else 1
         mom = mom[mom["n"] >= min_rows].reset_index(drop=True)
         groups = mom[GROUP].to_numpy()
         k = len(groups)
@@ -157,7 +158,7 @@ def gmm_fit(df: DataFrame, value: str, by: Sequence[str] = (), tol: float | None
             if idx.size == 0:
                 break
             p = {key: v[idx] for key, v in cur.items()}
-            joined = attach_params(sample, groups[idx], p, single)
+            joined = attach_params(sample, groups[idx], p, single, n_groups)
             st = collect_stats(_step_input(joined), _step_aggs(), single)
             pos = np.searchsorted(groups[idx], st[GROUP].to_numpy())
             p = {key: v[pos] for key, v in p.items()}
