@@ -1,11 +1,14 @@
 """Compare a Spark result with rows from another engine, key by key."""
 
+import datetime
 import math
 
 
 def _norm(v, digits):
     if v is None:
         return None
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if hasattr(v, "is_finite") and not isinstance(v, float):
         v = float(v)
     if isinstance(v, float):

@@ -1,11 +1,15 @@
 import os
 import tempfile
+import time
 
 import duckdb
 import pytest
 
 from sparkfit.session import build_session
 
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
