@@ -242,7 +242,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", sim
     sets = write_table(sets, work_path(spark, "similarity"))
     entries = described.where("runs > 0").join(sets.select(F.col("node").alias("row")), "row", "left_semi")
     entries = write_table(entries.select(F.col("row").alias("node"), "signature"), work_path(spark, "similarity"))
-    near = connected_components(candidate_links(entries, similarity))
+    near = connected_components(write_table(candidate_links(entries, similarity), work_path(spark, "similarity")))
     sizes = near.groupBy("component").agg(F.count("*").alias("size"))
     near = near.join(sizes, "component").join(sets.select("node", "key", "check", "copies"), "node")
     owners = described.select(F.col("row").alias("node"), F.col("id").alias("owner")).join(near, "node")
