@@ -72,21 +72,12 @@ def piece_starts(block: Block) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-class PieceTable:
-    """Values of every piece of text seen so far, found by the piece's 64-bit hash.
+class HashTable:
+    """Entry numbers from 1 on by 64-bit hash, for many hashes at a time; no hash may be 0."""
 
-    ``compute`` maps strings to arrays of values. When the table is full it
-    starts again from nothing, so memory stays bounded and results whole.
-    """
-
-    def __init__(self, compute: Callable[[list[str]], list[np.ndarray]], dtype: str, kept: int = KEPT_PIECES):
-        self.compute, self.dtype, self.kept = compute, np.dtype(dtype), kept
-        self.clear()
-
-    def clear(self) -> None:
-        self.count, self.used = 1, 0
-        self.keys, self.entries = np.zeros(1 << 12, np.uint64), np.zeros(1 << 12, np.int32)
-        self.firsts, self.sizes, self.pool = np.zeros(1 << 12, np.int64), np.zeros(1 << 12, np.int32), np.zeros(1 << 12, self.dtype)
+    def __init__(self, count: int = 1 << 11):
+        slots = 1 << max(2 * count - 1, 1).bit_length()
+        self.keys, self.entries = np.zeros(slots, np.uint64), np.zeros(slots, np.int32)
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Entry of each hash, 0 where it is new."""
@@ -103,7 +94,8 @@ class PieceTable:
             left = left[~hit & (seen != 0)]
         return out
 
-    def _place(self, hashes: np.ndarray, entries: np.ndarray) -> None:
+    def place(self, hashes: np.ndarray, entries: np.ndarray) -> None:
+        """Add new hashes; at most half of the slots may be in use."""
         mask = len(self.keys) - 1
         slots = (hashes & np.uint64(mask)).astype(np.int64)
         while len(hashes):
@@ -114,6 +106,23 @@ class PieceTable:
             left[taken] = False
             hashes, entries, slots = hashes[left], entries[left], (slots[left] + 1) & mask
 
+
+class PieceTable:
+    """Values of every piece of text seen so far, found by the piece's 64-bit hash.
+
+    ``compute`` maps strings to arrays of values. When the table is full it
+    starts again from nothing, so memory stays bounded and results whole.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], list[np.ndarray]], dtype: str, kept: int = KEPT_PIECES):
+        self.compute, self.dtype, self.kept = compute, np.dtype(dtype), kept
+        self.clear()
+
+    def clear(self) -> None:
+        self.count, self.used = 1, 0
+        self.table = HashTable()
+        self.firsts, self.sizes, self.pool = np.zeros(1 << 12, np.int64), np.zeros(1 << 12, np.int32), np.zeros(1 << 12, self.dtype)
+
     def _add(self, hashes: np.ndarray, values: list[np.ndarray]) -> None:
         sizes = np.array([len(v) for v in values], dtype=np.int32)
         flat = np.concatenate(values)
@@ -126,12 +135,11 @@ class PieceTable:
         self.sizes[self.count:count] = sizes
         self.pool[self.used:used] = flat
         entries = np.arange(self.count, count, dtype=np.int32)
-        if 2 * count > len(self.keys):
-            filled = self.keys != 0
-            hashes, entries = np.r_[self.keys[filled], hashes], np.r_[self.entries[filled], entries]
-            slots = 1 << (4 * count - 1).bit_length()
-            self.keys, self.entries = np.zeros(slots, np.uint64), np.zeros(slots, np.int32)
-        self._place(hashes, entries)
+        if 2 * count > len(self.table.keys):
+            filled = self.table.keys != 0
+            hashes, entries = np.r_[self.table.keys[filled], hashes], np.r_[self.table.entries[filled], entries]
+            self.table = HashTable(2 * count)
+        self.table.place(hashes, entries)
         self.count, self.used = count, used
 
     def values(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -143,14 +151,14 @@ class PieceTable:
         hashes = span_hashes(block.data, starts, ends) | np.uint64(1)
         if self.count > self.kept:
             self.clear()
-        entries = self.find(hashes)
+        entries = self.table.find(hashes)
         missing = np.flatnonzero(entries == 0)
         if len(missing):
             new, first = np.unique(hashes[missing], return_index=True)
             data = block.data.tobytes()
             places = missing[first]
             self._add(new, self.compute([data[a:b].decode() for a, b in zip(starts[places].tolist(), ends[places].tolist())]))
-            entries[missing] = self.find(hashes[missing])
+            entries[missing] = self.table.find(hashes[missing])
         sizes = self.sizes[entries].astype(np.int64)
         stops = np.concatenate([[0], np.cumsum(sizes)])
         values = self.pool[np.repeat(self.firsts[entries] - stops[:-1], sizes) + np.arange(stops[-1])]
