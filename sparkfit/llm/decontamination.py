@@ -30,6 +30,8 @@ NEAR = 0.5
 COPIED, REWORDED, ANSWERED = 0.8, 0.65, 0.8
 # Items with fewer words say too little to be looked for.
 LEAST_WORDS = 8
+# Words that more than one in so many items uses say little about any of them.
+SHARED = 50
 # Items searched for together; their words and vectors travel to every task.
 ITEMS = 500
 
@@ -57,7 +59,10 @@ class Items:
             return None
         kept, words, lasts = zip(*found)
         terms, uses = np.unique(np.concatenate([np.unique(w) for w in words]), return_counts=True)
-        return cls(list(kept), list(words), list(lasts), terms[uses <= max(2, len(kept) // 10)])
+        telling = terms[uses <= max(2, len(kept) // SHARED)]
+        # An item made of words that others use too is looked for by all of them.
+        plain = [w for w in words if np.isin(w, telling).sum() < LEAST_WORDS // 2]
+        return cls(list(kept), list(words), list(lasts), np.unique(np.concatenate([telling, *plain])))
 
 
 def hashed_words(text: str) -> np.ndarray:
@@ -120,8 +125,10 @@ class Passages:
 
     def with_terms(self, least: int) -> Passages:
         """Only the passages with at least so many different terms."""
+        return self.only(np.diff(np.append(self.starts, len(self.terms))) >= least)
+
+    def only(self, kept: np.ndarray) -> Passages:
         sizes = np.diff(np.append(self.starts, len(self.terms)))
-        kept = sizes >= least
         entries = np.repeat(kept, sizes)
         return Passages(self.rows[kept], self.numbers[kept], np.cumsum(sizes[kept]) - sizes[kept], self.terms[entries], self.counts[entries])
 
@@ -204,7 +211,8 @@ def latent_space(found: DataFrame, idf: np.ndarray, items: Passages) -> np.ndarr
         total, count = np.zeros((size, width)), 0
         for batch in batches:
             for _, passages in batch_passages(batch, 2):
-                total += spread(passages)
+                passages = passages.only(passages.numbers % 2 == 0)  # these hold every word once
+                total += spread(passages) if len(passages.starts) else 0
                 count += len(passages.starts)
         yield in_slices(np.append(total, count))
 
@@ -277,10 +285,7 @@ def find_items(docs: DataFrame, items: Items) -> DataFrame:
     own = Passages.cut([p[k >= 0] for p, k in zip(places, known)], [k[k >= 0] for k in known])
     # The last passages of an item hold few of its words.
     tails = own.numbers * STRIDE + STRIDE > np.array([len(w) for w in items.words])[own.rows]
-    sizes = np.diff(np.append(own.starts, len(own.terms)))
-    kept = ~tails | (own.numbers == 0)
-    entries = np.repeat(kept, sizes)
-    own = Passages(own.rows[kept], own.numbers[kept], np.cumsum(sizes[kept]) - sizes[kept], own.terms[entries], own.counts[entries])
+    own = own.only(~tails | (own.numbers == 0))
     found = write_table(term_places(docs, items.terms), work_path(spark, "decontamination"))
     frequencies = passage_frequencies(found, len(items.terms))
     idf = np.log((frequencies.max(initial=1) * 10 + 1) / (frequencies + 1))
