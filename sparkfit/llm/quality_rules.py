@@ -69,6 +69,16 @@ def repeated_words(repeats: Column) -> Column:
         at.alias("last"), (sums["total"] + F.least(F.lit(WINDOW), at - sums["last"])).alias("total")), lambda sums: sums["total"])
 
 
+def settled(rows: DataFrame) -> DataFrame:
+    """Have the measures worked out here, once, whatever is later asked of them.
+
+    A filter on a measure would otherwise be moved below the steps that compute
+    it and repeat them for every word. Spark moves no filter past a row number.
+    """
+    measures = F.struct(*[c for c in rows.columns if c != "row"])
+    return rows.select("row", F.when(F.monotonically_increasing_id() >= 0, measures).alias("found")).select("row", "found.*")
+
+
 def measure_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     """The row of each document as ``row``, with the measures of its whole text.
 
@@ -95,8 +105,8 @@ def measure_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     equal = lambda one, place: F.coalesce(F.get("placed", place)["window"] == one["window"], F.lit(False))
     repeats = F.filter("placed", lambda one, k: equal(one, k - 1) | equal(one, k + 1))
     repeats = F.sort_array(F.transform(repeats, lambda one: one["at"]))
-    return rows.withColumn("n_repeat_words", F.coalesce(repeated_words(repeats), F.lit(0)).cast("long")).drop(
-        "hashes", "windows", "placed")
+    return settled(rows.withColumn("n_repeat_words", F.coalesce(repeated_words(repeats), F.lit(0)).cast("long")).drop(
+        "hashes", "windows", "placed"))
 
 
 def judge_texts(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") -> DataFrame:
