@@ -30,15 +30,15 @@ A_CAP = 700.0
 
 
 def responsibility(x: Column, w, mu1, sigma1, mu2, sigma2) -> Column:
-    """γ, the component-1 probability of x, as a built-in expression."""
+    """γ, the component-1 probability of x, as a built-in expression; it equals w where w is 0 or 1."""
     def c(v):
         return v if isinstance(v, Column) else F.lit(float(v))
     w, mu1, sigma1, mu2, sigma2 = map(c, (w, mu1, sigma1, mu2, sigma2))
     z1 = (x - mu1) / sigma1
     z2 = (x - mu2) / sigma2
-    a = F.log(((F.lit(1.0) - w) * sigma1) / (w * sigma2)) + 0.5 * z1 * z1 - 0.5 * z2 * z2
+    a = F.log(F.try_divide((F.lit(1.0) - w) * sigma1, w * sigma2)) + 0.5 * z1 * z1 - 0.5 * z2 * z2
     a = F.least(a, F.lit(A_CAP))
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(a))
+    return F.when((w <= 0) | (w >= 1), w).otherwise(F.lit(1.0) / (F.lit(1.0) + F.exp(a)))
 
 
 def gmm_responsibilities(df: DataFrame, value: str, w: float, mu1: float, sigma1: float,

@@ -25,17 +25,20 @@ def moments(df: DataFrame, col: str, by: Sequence[str] = (), with_total: bool =
     finite values of ``col``, per group.
 
     ``var_samp`` is NULL for a one-row group. ``with_total`` adds a row with
-    NULL group columns over all rows (a rollup, computed in the same scan).
+    NULL group columns over all rows (a rollup, computed in the same scan);
+    rows with a NULL group then count in that total only.
     """
     x = F.col(col)
     sample = df.where(is_finite(x))
     if not by:
         return sample.agg(*moment_columns(x))
-    grouped = sample.rollup(*by) if with_total else sample.groupBy(*by)
-    out = grouped.agg(*moment_columns(x))
-    if with_total and len(by) > 1:
-        out = out.where(F.col(by[0]).isNotNull() == F.col(by[-1]).isNotNull())
-    return out
+    if not with_total:
+        return sample.groupBy(*by).agg(*moment_columns(x))
+    out = sample.rollup(*by).agg(*moment_columns(x), F.grouping_id().alias("_level"))
+    named = F.col("_level") == 0
+    for key in by:
+        named = named & F.col(key).isNotNull()
+    return out.where(named | (F.col("_level") == 2 ** len(by) - 1)).drop("_level")
 
 
 def second_moments_xy(df: DataFrame, x: str, y: str, by: str | None = None) -> DataFrame:

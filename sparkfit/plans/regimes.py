@@ -161,6 +161,7 @@ SELECT event_type, count(*) AS n, avg(value) AS mean, var_pop(value) AS var_pop,
        var_samp(value) AS var_samp, stddev_pop(value) AS sd_pop
 FROM (SELECT DISTINCT event_id, event_type, value FROM events WHERE isfinite(value))
 GROUP BY ROLLUP (event_type)
+HAVING event_type IS NOT NULL OR GROUPING(event_type) = 1
 """
 
 QUANTIZED_VALUES_SQL = """

@@ -36,11 +36,11 @@ def valid_readings(spark: SparkSession, folder: str, series_id: int | None = Non
 
 
 def distinct_events(spark: SparkSession, folder: str, cols=None) -> DataFrame:
-    """Events, one row per event_id."""
+    """Events, one row per event_id: of rows that differ, the first by time, user, type, value and properties."""
     df = read_table(spark, folder, "events")
-    if cols:
-        df = df.select(*cols)
-    return df.dropDuplicates(["event_id"])
+    order = ["ts", "user_id", "event_type", "value"] + ([] if cols and "props" not in cols else ["props"])
+    first = df.groupBy("event_id").agg(F.min(F.struct(*order)).alias("first")).select("event_id", "first.*")
+    return first.select(*(cols or df.columns))
 
 
 def distinct_trials(spark: SparkSession, folder: str) -> DataFrame:

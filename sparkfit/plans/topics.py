@@ -25,13 +25,13 @@ def term_counts_by_doc(spark: SparkSession, folder: str) -> DataFrame:
     return clean.groupBy("doc_id", "term").agg(F.sum("n").cast("bigint").alias("n"))
 
 
-def term_vocabulary(spark: SparkSession, folder: str, size: int = DEFAULT_VOCABULARY) -> DataFrame:
-    """The ``size`` terms with the highest totals (then most documents, then term order)."""
+def term_vocabulary(spark: SparkSession, folder: str, size: int | None = DEFAULT_VOCABULARY) -> DataFrame:
+    """The ``size`` terms with the highest totals (then most documents, then term order), or all terms."""
     counts = term_counts_by_doc(spark, folder)
     per_term = counts.groupBy("term").agg(F.sum("n").cast("bigint").alias("total"),
                                           F.countDistinct("doc_id").alias("docs"))
     order = [F.col("total").desc(), F.col("docs").desc(), F.col("term").asc()]
-    top = per_term.orderBy(*order).limit(int(size))
+    top = per_term if size is None else per_term.orderBy(*order).limit(int(size))
     ranked = top.withColumn("term_index", (F.row_number().over(Window.orderBy(*order)) - 1).cast("int"))
     return ranked.select("term", "term_index", "total", "docs")
 
@@ -41,9 +41,9 @@ def doc_row_index(spark: SparkSession, folder: str) -> DataFrame:
     return consecutive_index(_tallies(spark, folder), "doc_id", "row_index")
 
 
-def corpus(spark: SparkSession, folder: str, size: int = DEFAULT_VOCABULARY):
-    """Documents as sparse count vectors over the vocabulary, and the vocabulary."""
-    vocab = term_vocabulary(spark, folder, size).persist()
+def corpus(spark: SparkSession, folder: str):
+    """Documents as sparse count vectors over all clean terms, and the terms."""
+    vocab = term_vocabulary(spark, folder, None).persist()
     terms = [r["term"] for r in vocab.orderBy("term_index").collect()]
     counts = term_counts_by_doc(spark, folder).join(vocab.select("term", "term_index"), "term")
     width = len(terms)
@@ -59,10 +59,9 @@ def corpus(spark: SparkSession, folder: str, size: int = DEFAULT_VOCABULARY):
     return docs, terms
 
 
-def lda_fit(spark: SparkSession, folder: str, k: int = DEFAULT_TOPICS, max_iter: int = 20, seed: int = 1,
-            size: int = DEFAULT_VOCABULARY):
+def lda_fit(spark: SparkSession, folder: str, k: int = DEFAULT_TOPICS, max_iter: int = 20, seed: int = 1):
     """EM topic model with document concentration 50/k + 1 and topic concentration 1.1."""
-    docs, terms = corpus(spark, folder, size)
+    docs, terms = corpus(spark, folder)
     docs = docs.persist()
     lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="em", docConcentration=[50.0 / k + 1.0],
               topicConcentration=1.1, featuresCol="features")
@@ -84,11 +83,11 @@ def lda_topic_terms(spark: SparkSession, folder: str, k: int = DEFAULT_TOPICS) -
     return spark.createDataFrame(data, "topic int, term string, weight double, probability double")
 
 
-def lda_fit_tallies(spark: SparkSession, folder: str, k: int = DEFAULT_TOPICS, top: int = 10) -> DataFrame:
-    """Fitted topics: each topic's top terms with probabilities and the model's log-likelihood."""
+def lda_fit_tallies(spark: SparkSession, folder: str, k: int = DEFAULT_TOPICS) -> DataFrame:
+    """Fitted topics: each topic's terms by falling probability and the model's log-likelihood."""
     model, docs, terms = lda_fit(spark, folder, k)
     loglik = float(model.logLikelihood(docs))
-    desc = model.describeTopics(top).collect()
+    desc = model.describeTopics(len(terms)).collect()
     data = [(r["topic"], [terms[i] for i in r["termIndices"]], [float(w) for w in r["termWeights"]], loglik)
             for r in desc]
     return spark.createDataFrame(data, "topic int, terms array<string>, probabilities array<double>, "

@@ -111,6 +111,9 @@ def stream_series_moments(spark: SparkSession, folder: str, root: str | None = N
         F.when(F.col("n") > 1, F.col("m2") / (F.col("n") - 1)).alias("var_samp"), F.sqrt(var_pop).alias("sd_pop"))
 
 
+DAY_MICROS = 86_400_000_000
+
+
 def stream_daily_moments_late_cutoff(spark: SparkSession, folder: str, cutoff_days: int = 2,
                                      root: str | None = None) -> DataFrame:
     """Per series and UTC day of measurement: readings that arrived within the cutoff after the day."""
@@ -122,9 +125,10 @@ def stream_daily_moments_late_cutoff(spark: SparkSession, folder: str, cutoff_da
 
     run_available(file_stream(spark, folder, "readings"), on_batch, f"{root}/_checkpoint")
     seen = read_batches(spark, f"{root}/seen", CLEAN_SCHEMA)
-    day = F.to_date("taken_at")
-    window_end = F.to_timestamp(F.date_add(day, 1))
-    on_time = F.col("loaded_at") <= window_end + F.make_interval(days=F.lit(cutoff_days))
+    # Days since 1970 in UTC, whatever the session's time zone.
+    number = F.floor(F.unix_micros("taken_at") / F.lit(DAY_MICROS)).cast("int")
+    day = F.date_from_unix_date(number)
+    on_time = F.unix_micros("loaded_at") <= (number + 1 + cutoff_days).cast("long") * DAY_MICROS
     return (seen.withColumn("day", day).withColumn("on_time", on_time)
             .groupBy("series_id", "day")
             .agg(F.count(F.when(F.col("on_time"), 1)).alias("n"),
