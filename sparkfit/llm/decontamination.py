@@ -231,17 +231,49 @@ def unit_rows(found: np.ndarray) -> np.ndarray:
     return found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)
 
 
-def near_passages(found: DataFrame, space: np.ndarray, idf: np.ndarray, items: Passages) -> DataFrame:
-    """(id, item, place): passages near an item, by the item's number and the passage's first word."""
+def may_hold(passages: Passages, uses: np.ndarray, needed: np.ndarray, reach: int) -> np.ndarray:
+    """Which items (columns) have enough of their terms around each passage to be contained there.
+
+    ``uses`` says how often an item has a term; ``reach`` is the number of
+    passages that the text of an item can extend to either side.
+    """
+    areas = passages.numbers // reach
+    areas, area = np.unique(passages.rows * (areas.max() + 2) + areas, return_inverse=True)
+    entries = np.unique(np.repeat(area, np.diff(np.append(passages.starts, len(passages.terms)))) * len(uses) + passages.terms)
+    found = np.add.reduceat(uses[entries % len(uses)], np.searchsorted(entries, np.arange(len(areas)) * len(uses)), axis=0)
+    around = found.copy()
+    next_to = np.flatnonzero(np.diff(areas) == 1)
+    around[next_to] += found[next_to + 1]
+    around[next_to + 1] += found[next_to]
+    return (around >= needed)[area]
+
+
+def near_passages(found: DataFrame, space: np.ndarray, idf: np.ndarray, items: Passages, known: list[np.ndarray]) -> DataFrame:
+    """(id, item, place): passages near an item, by the item's number and the passage's first word.
+
+    ``known`` has the term numbers of each item's words. Passages are left out
+    where the text around them lacks the words to contain the item.
+    """
     wanted = unit_rows(items.times(space, idf)).T
+    uses = np.zeros((len(idf), len(known)), np.float32)
+    for item, terms in enumerate(known):
+        np.add.at(uses[:, item], terms[terms >= 0], 1)
+    # All words that aren't terms may match; the others have to make up the rest.
+    needed = np.array([REWORDED * len(terms) - (terms < 0).sum() - 1e-6 for terms in known])
+    reach = max(map(len, known)) // STRIDE + 3
     owner = items.rows
     # A passage that holds half of an item's passage has at least half of its terms.
     least = max(1, int(np.diff(np.append(items.starts, len(items.terms))).min()) // 2)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, passages in batch_passages(batch, least):
-                passage, query = np.nonzero(unit_rows(passages.times(space, idf)) @ wanted >= NEAR)
+            for first, passages in batch_passages(batch, 1):
+                possible = may_hold(passages, uses, needed, reach)
+                kept = possible.any(axis=1) & (np.diff(np.append(passages.starts, len(passages.terms))) >= least)
+                if not kept.any():
+                    continue
+                passages, possible = passages.only(kept), possible[kept]
+                passage, query = np.nonzero((unit_rows(passages.times(space, idf)) @ wanted >= NEAR) & possible[:, owner])
                 if len(passage):
                     yield pa.RecordBatch.from_arrays(
                         [batch.column("id").take(pa.array(first + passages.rows[passage])), pa.array(owner[query]),
@@ -289,7 +321,7 @@ def find_items(docs: DataFrame, items: Items) -> DataFrame:
     found = write_table(term_places(docs, items.terms), work_path(spark, "decontamination"))
     frequencies = passage_frequencies(found, len(items.terms))
     idf = np.log((frequencies.max(initial=1) * 10 + 1) / (frequencies + 1))
-    near = near_passages(found, latent_space(found, idf, own), idf, own)
+    near = near_passages(found, latent_space(found, idf, own), idf, own, known)
     near = near.groupBy("id").agg(F.collect_set(F.struct("item", "place")).alias("near"))
     near = write_table(near, work_path(spark, "decontamination")).withColumnRenamed("id", "near_id")
     texts = docs.join(near, docs["id"].eqNullSafe(near["near_id"])).select("id", "text", "near")
@@ -303,7 +335,10 @@ def find_items(docs: DataFrame, items: Items) -> DataFrame:
                 for item, place in sorted((n["item"], n["place"]) for n in near):
                     wanted = items.words[item]
                     start = max(0, place - len(wanted))
-                    common = common_words(wanted, words[start:place + PASSAGE + len(wanted)])
+                    window = words[start:place + PASSAGE + len(wanted)]
+                    if np.isin(wanted, window).mean() < REWORDED:
+                        continue
+                    common = common_words(wanted, window)
                     answer = common[len(common) - items.answers[item]:] if items.answers[item] else common
                     share, answered = float(common.mean()), float(answer.mean())
                     if share >= COPIED or share >= REWORDED and answered >= ANSWERED:
