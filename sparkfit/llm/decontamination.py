@@ -113,15 +113,11 @@ class Passages:
         number = place // STRIDE
         earlier = number > 0
         row, number, term = np.append(row, row[earlier]), np.append(number, number[earlier] - 1), np.append(term, term[earlier])
-        order = np.lexsort((term, number, row))
-        row, number, term = row[order], number[order], term[order]
-        passage = np.ones(len(row), dtype=bool)
-        passage[1:] = (row[1:] != row[:-1]) | (number[1:] != number[:-1])
-        entry = passage.copy()
-        entry[1:] |= term[1:] != term[:-1]
-        firsts = np.flatnonzero(entry)
-        starts = np.flatnonzero(passage[firsts])
-        return cls(row[firsts][starts], number[firsts][starts], starts, term[firsts], np.diff(np.append(firsts, len(row))))
+        size, numbers = term.max(initial=0) + 1, number.max(initial=0) + 1
+        entries, counts = np.unique((row * numbers + number) * size + term, return_counts=True)
+        passage, term = np.divmod(entries, size)
+        starts = np.flatnonzero(np.diff(passage, prepend=-1))
+        return cls(passage[starts] // numbers, passage[starts] % numbers, starts, term, counts)
 
     def with_terms(self, least: int) -> Passages:
         """Only the passages with at least so many different terms."""
@@ -231,21 +227,45 @@ def unit_rows(found: np.ndarray) -> np.ndarray:
     return found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)
 
 
-def may_hold(passages: Passages, uses: np.ndarray, needed: np.ndarray, reach: int) -> np.ndarray:
+@dataclass
+class Uses:
+    """How often items have terms: those of term t are ``starts[t]`` to ``starts[t + 1]``."""
+
+    starts: np.ndarray
+    items: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, known: list[np.ndarray], size: int) -> Uses:
+        """From the term numbers of each item's words, −1 for other words."""
+        pairs = np.concatenate([terms[terms >= 0] * len(known) + item for item, terms in enumerate(known)])
+        pairs, counts = np.unique(pairs, return_counts=True)
+        return cls(np.searchsorted(pairs // len(known), np.arange(size + 1)), pairs % len(known), counts)
+
+    def found(self, rows: np.ndarray, terms: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+        """How many words of each item (column) the terms of each row make up."""
+        first, users = self.starts[terms], self.starts[terms + 1] - self.starts[terms]
+        each = np.repeat(first - np.cumsum(users) + users, users) + np.arange(users.sum())
+        return np.bincount(np.repeat(rows, users) * shape[1] + self.items[each], self.counts[each], shape[0] * shape[1]).reshape(shape)
+
+
+def may_hold(passages: Passages, uses: Uses, needed: np.ndarray, reach: int) -> np.ndarray:
     """Which items (columns) have enough of their terms around each passage to be contained there.
 
-    ``uses`` says how often an item has a term; ``reach`` is the number of
-    passages that the text of an item can extend to either side.
+    The passage itself has to have two words of the item among its terms.
+    ``reach`` is the number of passages that the text of an item can extend to either side.
     """
     areas = passages.numbers // reach
     areas, area = np.unique(passages.rows * (areas.max() + 2) + areas, return_inverse=True)
-    entries = np.unique(np.repeat(area, np.diff(np.append(passages.starts, len(passages.terms)))) * len(uses) + passages.terms)
-    found = np.add.reduceat(uses[entries % len(uses)], np.searchsorted(entries, np.arange(len(areas)) * len(uses)), axis=0)
+    size = len(uses.starts) - 1
+    passage = np.repeat(np.arange(len(area)), np.diff(np.append(passages.starts, len(passages.terms))))
+    entries = np.unique(area[passage] * size + passages.terms)
+    found = uses.found(*np.divmod(entries, size), (len(areas), len(needed)))
     around = found.copy()
     next_to = np.flatnonzero(np.diff(areas) == 1)
     around[next_to] += found[next_to + 1]
     around[next_to + 1] += found[next_to]
-    return (around >= needed)[area]
+    return (around >= needed)[area] & (uses.found(passage, passages.terms, (len(area), len(needed))) >= 2)
 
 
 def near_passages(found: DataFrame, space: np.ndarray, idf: np.ndarray, items: Passages, known: list[np.ndarray]) -> DataFrame:
@@ -255,9 +275,7 @@ def near_passages(found: DataFrame, space: np.ndarray, idf: np.ndarray, items: P
     where the text around them lacks the words to contain the item.
     """
     wanted = unit_rows(items.times(space, idf)).T
-    uses = np.zeros((len(idf), len(known)), np.float32)
-    for item, terms in enumerate(known):
-        np.add.at(uses[:, item], terms[terms >= 0], 1)
+    uses = Uses.of(known, len(idf))
     # All words that aren't terms may match; the others have to make up the rest.
     needed = np.array([REWORDED * len(terms) - (terms < 0).sum() - 1e-6 for terms in known])
     reach = max(map(len, known)) // STRIDE + 3
@@ -324,7 +342,8 @@ def find_items(docs: DataFrame, items: Items) -> DataFrame:
     near = near_passages(found, latent_space(found, idf, own), idf, own, known)
     near = near.groupBy("id").agg(F.collect_set(F.struct("item", "place")).alias("near"))
     near = write_table(near, work_path(spark, "decontamination")).withColumnRenamed("id", "near_id")
-    texts = docs.join(near, docs["id"].eqNullSafe(near["near_id"])).select("id", "text", "near")
+    # Joined alike at every size, whether or not the candidates would fit in memory.
+    texts = docs.join(near.hint("merge"), docs["id"].eqNullSafe(near["near_id"])).select("id", "text", "near")
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
