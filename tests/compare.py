@@ -2,6 +2,9 @@
 
 import datetime
 import math
+import os
+
+import duckdb
 
 
 def _norm(v, digits):
@@ -49,3 +52,12 @@ def _sort_key(row):
     return tuple((0, "") if v is None else (1, str(v) if not isinstance(v, (int, float)) else "%020.6f" % v
                                             if isinstance(v, float) and math.isfinite(v) else str(v))
                  for v in row)
+
+
+def duck(folder: str):
+    """A DuckDB connection with every Parquet table of ``folder`` as a view."""
+    con = duckdb.connect()
+    for name in os.listdir(folder):
+        if name.endswith(".parquet"):
+            con.sql(f"CREATE VIEW {name[:-8]} AS SELECT * FROM '{os.path.join(folder, name)}'")
+    return con

@@ -2,7 +2,6 @@ import os
 import tempfile
 import time
 
-import duckdb
 import pytest
 
 from sparkfit.session import build_session
@@ -37,12 +36,3 @@ def sf0001() -> str:
 def odd_dir() -> str:
     return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") \
         if not os.path.isdir(os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
-
-
-def duck(folder: str):
-    """A DuckDB connection with every Parquet table of ``folder`` as a view."""
-    con = duckdb.connect()
-    for name in os.listdir(folder):
-        if name.endswith(".parquet"):
-            con.sql(f"CREATE VIEW {name[:-8]} AS SELECT * FROM '{os.path.join(folder, name)}'")
-    return con

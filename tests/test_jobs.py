@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from sparkfit.plans import design, pairs, points, regimes, runs, tails, topics, trials
 from sparkfit.streaming import jobs as streams
 
-from compare import rows_equal
-from conftest import duck
+from compare import duck, rows_equal
 
 CASES = [
     (topics.term_counts_by_doc, topics.TERM_COUNTS_BY_DOC_SQL, ["doc_id", "term", "n"]),

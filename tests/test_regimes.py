@@ -3,8 +3,7 @@ from pyspark.sql import functions as F
 from sparkfit.operators import mixture
 from sparkfit.plans import regimes
 
-from compare import rows_equal
-from conftest import duck
+from compare import duck, rows_equal
 
 
 def test_responsibilities_small_case(spark):
