@@ -30,6 +30,9 @@ def to_labeled(df: DataFrame, label: str, features: str, length: int, keep=("row
     return df.where(ok).select(*keep, F.col(label).alias("label"), F.col(features).alias("features"))
 
 
+REJECTION_REASONS = ("null_label", "null_list", "wrong_length", "bad_element")
+
+
 def rejection_reason(label: str, features: str, length: int) -> Column:
     """Why a row cannot become a labelled observation (NULL when it can)."""
     f = F.col(features)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -11,7 +11,7 @@ from sparkfit.functions.columns import valid_vector
 from sparkfit.functions.keyed_random import keyed_normal
 from sparkfit.operators import regression as reg
 from sparkfit.operators.linalg import stack, sum_vectors, triu_size, unpack_sym, gram_rows
-from sparkfit.operators.prepare import rejection_reason
+from sparkfit.operators.prepare import REJECTION_REASONS, rejection_reason
 from sparkfit.session import work_path
 from sparkfit.sources.sinks import write_lines
 from sparkfit.sources.tables import read_table
@@ -33,9 +33,15 @@ def classification_rows(spark: SparkSession, folder: str) -> DataFrame:
     return _rows(spark, folder).where(F.col("outcome").isin(0, 1) & valid_vector("features", K))
 
 
-def labeled_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Validated labelled observations: label = y and the 24 features."""
+def labeled_rows(spark: SparkSession, folder: str, rejected: Observation | None = None) -> DataFrame:
+    """Validated labelled observations: label = y and the 24 features.
+
+    ``rejected`` receives the number of rejected rows for each reason, counted
+    in the pass that computes the result.
+    """
     tagged = _rows(spark, folder).withColumn("reason", rejection_reason("y", "features", K))
+    counts = [F.count(F.when(F.col("reason") == reason, 1)).alias(reason) for reason in REJECTION_REASONS]
+    tagged = tagged.observe(rejected or Observation("rejected_rows"), *counts)
     return tagged.where(F.col("reason").isNull()).select(
         "row_id", "study_id", F.col("y").alias("label"), "outcome", "features")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,71 +76,55 @@ def count_series_value_counts(spark: SparkSession, folder: str) -> DataFrame:
     return value_counts(sample, "value", by=["series_id"])
 
 
-def _batch_key(unit: str):
-    return F.date_format(F.date_trunc(unit, F.col("loaded_at")), "yyyyMMdd").cast("int")
+def latest_versions(readings: DataFrame) -> DataFrame:
+    """One row per reading_id: the version loaded last."""
+    order = ["loaded_at", *[c for c in READING_COLUMNS if c != "loaded_at"]]
+    latest = readings.groupBy("reading_id").agg(F.max(F.struct(*order)).alias("latest"))
+    return latest.select(*[F.col(f"latest.{c}") for c in READING_COLUMNS])
+
+
+def merged_versions(spark: SparkSession, state_dir: str) -> dict[str, str]:
+    """Complete versions of the keyed table: the last batch merged into each, and its path."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(state_dir)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = {}
+    for status in files.listStatus(root) if files.exists(root) else []:
+        path = status.getPath()
+        if path.getName().startswith("through-") and files.exists(path.suffix("/_SUCCESS")):
+            found[path.getName().split("-")[1]] = path.toString()
+    return found
 
 
-def upsert_batches(spark: SparkSession, readings: DataFrame, log_dir: str, unit: str = "month",
-                   stop_after: int | None = None) -> list[int]:
-    """Append each not-yet-merged load batch to the merge log, in loaded_at order.
+def merge_batches(spark: SparkSession, readings: DataFrame, state_dir: str, unit: str = "month",
+                  at_most: int | None = None) -> DataFrame:
+    """Merge the load batches that the keyed table lacks, in loaded_at order, and return the table.
 
-    A batch is every reading loaded in one ``unit`` (day, week or month).
-    Each batch lands in its own folder ``batch=K``; rewriting a folder
-    replaces it, so reapplying a batch changes nothing, and a write that
-    did not commit leaves nothing behind. Returns the batches merged by
-    this call.
+    A batch is every reading loaded in one ``unit`` (day, week or month);
+    readings without a load time come first. Each merge writes a new version
+    of the table, so a merge that was cut off leaves the last one in force
+    and is done again by the next call. ``at_most`` ends the call after so
+    many batches.
     """
-    staged = readings.withColumn("batch", _batch_key(unit))
-    batches = [r["batch"] for r in staged.select("batch").distinct().orderBy("batch").collect()]
-    done = set(_committed_batches(spark, log_dir))
-    merged = []
-    for b in batches:
-        if b in done:
-            continue
-        (staged.where(F.col("batch") == b).drop("batch")
-         .write.mode("overwrite").parquet(f"{log_dir}/batch={b}"))
-        merged.append(b)
-        if stop_after is not None and len(merged) >= stop_after:
-            break
-    return merged
-
-
-def _committed_batches(spark: SparkSession, log_dir: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(log_dir)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
-def compact_latest(log: DataFrame) -> DataFrame:
-    """One row per reading_id: the version with the latest loaded_at."""
-    latest = log.groupBy("reading_id").agg(F.max_by(F.struct(*READING_COLUMNS), F.col("loaded_at")).alias("r"))
-    return latest.select("r.*")
-
-
-def readings_upsert(spark: SparkSession, folder: str, unit: str = "month", state_dir: str | None = None,
-                    interrupt_after: int | None = 2) -> DataFrame:
-    """Merge load batches into a table keyed by reading_id, surviving a restart.
-
-    The job merges ``interrupt_after`` batches, stops as if interrupted,
-    then restarts: the second run skips the committed batches and merges
-    the rest. The keyed table is the latest version of every reading_id in
-    the log, written as Parquet.
+    loaded = F.col("loaded_at")
+    key = F.coalesce(F.date_format(F.date_trunc(unit, loaded), "yyyyMMdd"), F.lit(""))
+    batches = sorted(r[0] for r in readings.select(key).distinct().collect())
+    versions = merged_versions(spark, state_dir)
+    last = max(versions, default=None)
+    table = spark.read.schema(readings.schema).parquet(versions[last]) if versions else readings.limit(0)
+    for batch in [b for b in batches if last is None or b > last][:at_most]:
+        start = F.to_timestamp(F.lit(batch), "yyyyMMdd")
+        rows = readings.where((loaded >= start) & (loaded < start + F.expr(f"INTERVAL 1 {unit}")) if batch else loaded.isNull())
+        table = write_table(latest_versions(table.unionByName(rows)), f"{state_dir}/through-{batch}-{uuid.uuid4().hex[:8]}")
+    return table
+
+
+def readings_upsert(spark: SparkSession, folder: str, unit: str = "month", state_dir: str | None = None) -> DataFrame:
+    """Readings merged batch by batch into a table keyed by reading_id.
+
+    With a ``state_dir`` of an earlier call, only batches after its last one are merged.
     """
-    state_dir = state_dir or work_path(spark, "readings_upsert")
     readings = read_table(spark, folder, "readings").select(*READING_COLUMNS)
-    log_dir = f"{state_dir}/log"
-    upsert_batches(spark, readings, log_dir, unit, stop_after=interrupt_after)
-    upsert_batches(spark, readings, log_dir, unit)
-    log = spark.read.schema(readings.schema).parquet(log_dir).select(*READING_COLUMNS)
-    return write_table(compact_latest(log), f"{state_dir}/table")
+    return merge_batches(spark, readings, state_dir or work_path(spark, "readings_upsert"), unit)
 
 
 READINGS_VALIDATION_SUMMARY_SQL = """

@@ -3,10 +3,12 @@
 import datetime
 
 import numpy as np
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from sparkfit.operators.mixture import gmm_responsibilities
 from sparkfit.operators.summary import moments
+from sparkfit.plans.design import labeled_rows, labeled_rows_rejections
 from sparkfit.plans.posteriors import rate_posterior_mh
 from sparkfit.plans.samples import distinct_events
 from sparkfit.plans.topics import corpus
@@ -64,3 +66,11 @@ def test_sampled_rates_of_all_units_meet_their_bounds(spark, sf001):
         low, high = np.interp([0.025, 0.975], np.cumsum(weight), grid)
         assert max(abs(row["mean"] - mean), abs(row.q025 - low), abs(row.q975 - high)) <= 0.1 * sd, row
         assert abs(row.sd - sd) <= 0.1 * sd, row
+
+
+def test_rejected_rows_are_counted(spark, sf0001):
+    rejected = Observation("rejected")
+    kept = labeled_rows(spark, sf0001, rejected).collect()
+    wanted = {r["reason"]: r["n"] for r in labeled_rows_rejections(spark, sf0001).collect()}
+    assert wanted and {reason: n for reason, n in rejected.get.items() if n} == wanted
+    assert len(kept) + sum(wanted.values()) == spark.read.parquet(f"{sf0001}/design_rows.parquet").count()
