@@ -42,6 +42,18 @@ def digamma(x):
     return series + acc
 
 
+def trigamma(x):
+    """ψ′(x) for x > 0: shift by 6, then the asymptotic series."""
+    z = np.asarray(x, dtype=float)
+    acc = np.zeros_like(z)
+    for _ in range(6):
+        acc = acc + 1.0 / (z * z)
+        z = z + 1.0
+    inv = 1.0 / z
+    inv2 = inv * inv
+    return acc + inv + 0.5 * inv2 + inv * inv2 * (1.0 / 6 - inv2 * (1.0 / 30 - inv2 * (1.0 / 42 - inv2 * (1.0 / 30 - inv2 * 5.0 / 66))))
+
+
 def log_beta(a, b):
     return lgamma(a) + lgamma(b) - lgamma(np.asarray(a) + np.asarray(b))
 

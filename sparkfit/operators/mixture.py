@@ -18,15 +18,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkfit.functions.columns import is_finite
-from sparkfit.operators.iterate import (GROUP, attach_params, collect_stats,
-                                        prepare_groups, results_frame)
+from sparkfit.operators.iterate import BLOCK_VALUES, COUNT, X, fit_by_group
 
 A_CAP = 700.0
+PARAMS = ["weight", "mu1", "sigma1", "mu2", "sigma2"]
 
 
 def responsibility(x: Column, w, mu1, sigma1, mu2, sigma2) -> Column:
@@ -48,36 +49,33 @@ def gmm_responsibilities(df: DataFrame, value: str, w: float, mu1: float, sigma1
     return df.withColumn(out, F.when(is_finite(x), responsibility(x, w, mu1, sigma1, mu2, sigma2)))
 
 
-def _step_input(joined: DataFrame) -> DataFrame:
-    """Project γ and the centred values once per row before the sums."""
-    x = F.col("x")
-    g = responsibility(x, F.col("p_w"), F.col("p_mu1"), F.col("p_s1"), F.col("p_mu2"), F.col("p_s2"))
-    return joined.select(GROUP, g.alias("g"), (x - F.col("p_mu1")).alias("d1"), (x - F.col("p_mu2")).alias("d2"))
+def _step_terms() -> dict[str, Column]:
+    """What an update adds up over the rows: weights of both components and values around their means."""
+    x, c = F.col(X), F.col(COUNT)
+    g = c * responsibility(x, *[F.col(k) for k in PARAMS])
+    h, d1, d2 = c - g, x - F.col("mu1"), x - F.col("mu2")
+    return {"s0": g, "s1": g * d1, "s2": g * d1 * d1, "t0": h, "t1": h * d2, "t2": h * d2 * d2}
 
 
-def _step_aggs() -> list[Column]:
-    g, d1, d2 = F.col("g"), F.col("d1"), F.col("d2")
-    h = F.lit(1.0) - g
-    return [F.count(F.lit(1)).alias("n"),
-            F.sum(g).alias("s0"), F.sum(g * d1).alias("s1"), F.sum(g * d1 * d1).alias("s2"),
-            F.sum(h).alias("t0"), F.sum(h * d2).alias("t1"), F.sum(h * d2 * d2).alias("t2")]
+def _block_sums(x: np.ndarray, c: np.ndarray, p: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """The sums of :func:`_step_terms` for the values of one group."""
+    d1, d2 = x - p["mu1"], x - p["mu2"]
+    with np.errstate(all="ignore"):
+        odds = np.log((1.0 - p["weight"]) * p["sigma1"] / (p["weight"] * p["sigma2"]))
+        a = odds + 0.5 * (d1 / p["sigma1"]) ** 2 - 0.5 * (d2 / p["sigma2"]) ** 2
+        g = c / (1.0 + np.exp(np.minimum(a, A_CAP)))
+    h = c - g
+    sums = {"s0": g.sum(), "s1": g @ d1, "s2": g @ (d1 * d1), "t0": h.sum(), "t1": h @ d2, "t2": h @ (d2 * d2)}
+    return {k: np.array([v]) for k, v in sums.items()}
 
 
-def _m_step(st, p, floor):
+def _m_step(st, p, n, floor):
     with np.errstate(divide="ignore", invalid="ignore"):
-        n = st["n"].to_numpy(float)
-        s0, s1, s2 = (st[c].to_numpy(float) for c in ("s0", "s1", "s2"))
-        t0, t1, t2 = (st[c].to_numpy(float) for c in ("t0", "t1", "t2"))
-        m1 = s1 / s0
-        m2 = t1 / t0
-        mu1 = p["p_mu1"] + m1
-        mu2 = p["p_mu2"] + m2
-        s1n = np.sqrt(np.maximum(s2 / s0 - m1 * m1, 0.0))
-        s2n = np.sqrt(np.maximum(t2 / t0 - m2 * m2, 0.0))
-        s1n = np.maximum(s1n, floor)
-        s2n = np.maximum(s2n, floor)
-        w = s0 / n
-    return {"p_w": w, "p_mu1": mu1, "p_s1": s1n, "p_mu2": mu2, "p_s2": s2n, "n1": s0}
+        m1, m2 = st["s1"] / st["s0"], st["t1"] / st["t0"]
+        sigma1 = np.sqrt(np.maximum(st["s2"] / st["s0"] - m1 * m1, 0.0))
+        sigma2 = np.sqrt(np.maximum(st["t2"] / st["t0"] - m2 * m2, 0.0))
+    return {"weight": st["s0"] / n, "mu1": p["mu1"] + m1, "sigma1": np.maximum(sigma1, floor),
+            "mu2": p["mu2"] + m2, "sigma2": np.maximum(sigma2, floor)}
 
 
 FIT_SCHEMA = T.StructType([
@@ -120,7 +118,8 @@ def gmm_one_step(df: DataFrame, value: str, w: float, mu1: float, sigma1: float,
 
 
 def gmm_fit(df: DataFrame, value: str, by: Sequence[str] = (), tol: float | None = 1e-3,
-            max_iter: int = 500, min_rows: int = 1, sigma_floor: float = 1e-6) -> DataFrame:
+            max_iter: int = 500, min_rows: int = 1, sigma_floor: float = 1e-6, init: DataFrame | None = None,
+            block_values: int = BLOCK_VALUES) -> DataFrame:
     """Fit a two-normal mixture to the finite values of ``value``, per group.
 
     Returns one row per group with ``by`` columns and n, n1, weight, mu1,
@@ -129,74 +128,49 @@ def gmm_fit(df: DataFrame, value: str, by: Sequence[str] = (), tol: float | None
     ``tol=None`` runs exactly ``max_iter`` steps. Groups with fewer than
     ``min_rows`` rows are left out; a group that degenerates (a component
     losing all weight) gets NULL parameters without stopping the others.
+
+    ``init`` is a table of the group columns with weight, mu1, sigma1, mu2 and
+    sigma2 to start from; groups without a full row take the default start.
     """
-    spark = df.sparkSession
-    by = list(by)
-    clean = df.where(is_finite(F.col(value))).select(*by, F.col(value).alias("x"))
-    sample, keys = prepare_groups(clean, by, ["x"])
-    try:
-        mom = collect_stats(sample, [F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"),
-                                     F.stddev_pop("x").alias("sd")], not by)
-        n_groups = int(mom[GROUP].max()) + 1 if len(mom) else 1
-        mom = mom[mom["n"] >= min_rows].reset_index(drop=True)
-        groups = mom[GROUP].to_numpy()
-        k = len(groups)
-        n = mom["n"].to_numpy(float)
-        sd = mom["sd"].to_numpy(float)
-        mean = mom["mean"].to_numpy(float)
-        floor = sigma_floor * sd
-        cur = {"p_w": np.full(k, 0.5), "p_mu1": mean.copy(), "p_s1": sd.copy(),
-               "p_mu2": mean - 1.0, "p_s2": sd.copy()}
-        n1 = np.full(k, np.nan)
-        iters = np.zeros(k, dtype=int)
-        conv = np.zeros(k, dtype=bool)
-        active = np.ones(k, dtype=bool) & (sd > 0)
-        bad = ~(sd > 0)
-        single = not by
+    warm = init is not None
+
+    def solve(moments, sums):
+        n, mean, sd = moments["n"], moments["mean"], np.sqrt(moments["var"])
+        cur = {"weight": np.full(len(n), 0.5), "mu1": mean.copy(), "sigma1": sd.copy(), "mu2": mean - 1.0, "sigma2": sd.copy()}
+        if warm:
+            given = np.all([np.isfinite(moments[f"start_{k}"]) for k in PARAMS], axis=0)
+            cur = {k: np.where(given, moments[f"start_{k}"], v) for k, v in cur.items()}
+        iters = np.zeros(len(n), dtype="int32")
+        conv = np.zeros(len(n), dtype=bool)
+        active = sd > 0
+        bad = ~active
         for _ in range(max_iter):
             idx = np.flatnonzero(active)
             if idx.size == 0:
                 break
-            p = {key: v[idx] for key, v in cur.items()}
-            joined = attach_params(sample, groups[idx], p, single, n_groups)
-            st = collect_stats(_step_input(joined), _step_aggs(), single)
-            pos = np.searchsorted(groups[idx], st[GROUP].to_numpy())
-            p = {key: v[pos] for key, v in p.items()}
-            idx = idx[pos]
-            new = _m_step(st, p, floor[idx])
-            change = (np.abs(new["p_mu1"] - p["p_mu1"]) + np.abs(new["p_mu2"] - p["p_mu2"])
-                      + np.abs(new["p_s1"] - p["p_s1"]) + np.abs(new["p_s2"] - p["p_s2"]))
-            finite = np.isfinite(change)
-            for key in cur:
-                cur[key][idx] = new[key]
-            n1[idx] = new["n1"]
+            p = {k: v[idx] for k, v in cur.items()}
+            new = _m_step(sums(idx, p), p, n[idx], sigma_floor * sd[idx])
+            change = sum(np.abs(new[k] - p[k]) for k in PARAMS[1:])
+            for k in cur:
+                cur[k][idx] = new[k]
             iters[idx] += 1
+            finite = np.isfinite(change)
+            done = finite & (change <= tol) if tol is not None else np.zeros(idx.size, dtype=bool)
             bad[idx[~finite]] = True
-            active[idx[~finite]] = False
-            if tol is not None:
-                done = finite & (change <= tol)
-                conv[idx[done]] = True
-                active[idx[done]] = False
-        swap = cur["p_mu2"] > cur["p_mu1"]
-        out = {
-            GROUP: groups,
-            "n": n.astype("int64"),
-            "n1": np.where(swap, n - n1, n1),
-            "weight": np.where(swap, 1.0 - cur["p_w"], cur["p_w"]),
-            "mu1": np.where(swap, cur["p_mu2"], cur["p_mu1"]),
-            "sigma1": np.where(swap, cur["p_s2"], cur["p_s1"]),
-            "mu2": np.where(swap, cur["p_mu1"], cur["p_mu2"]),
-            "sigma2": np.where(swap, cur["p_s1"], cur["p_s2"]),
-            "iterations": iters,
-            "converged": conv,
-        }
-        import pandas as pd
-        table = pd.DataFrame(out)
-        for c in ("n1", "weight", "mu1", "sigma1", "mu2", "sigma2"):
-            table.loc[bad, c] = np.nan
-        return results_frame(spark, keys, by, table, FIT_SCHEMA)
-    finally:
-        sample.unpersist()
+            conv[idx[done]] = True
+            active[idx[done | ~finite]] = False
+        swap = cur["mu2"] > cur["mu1"]
+        weight = np.where(swap, 1.0 - cur["weight"], cur["weight"])
+        table = pd.DataFrame({
+            "n1": n * weight, "weight": weight,
+            "mu1": np.where(swap, cur["mu2"], cur["mu1"]), "sigma1": np.where(swap, cur["sigma2"], cur["sigma1"]),
+            "mu2": np.where(swap, cur["mu1"], cur["mu2"]), "sigma2": np.where(swap, cur["sigma1"], cur["sigma2"])})
+        table.loc[bad] = np.nan
+        table.insert(0, "n", n.astype("int64"))
+        return table.assign(iterations=iters, converged=conv)
+
+    start = None if init is None else init.select(*by, *[F.col(k).cast("double").alias(f"start_{k}") for k in PARAMS])
+    return fit_by_group(df, value, by, solve, _step_terms, _block_sums, FIT_SCHEMA, min_rows, start, block_values)
 
 
 def label_regimes(df: DataFrame, value: str, fits: DataFrame, by: Sequence[str]) -> DataFrame:
