@@ -83,16 +83,19 @@ def latest_versions(readings: DataFrame) -> DataFrame:
     return latest.select(*[F.col(f"latest.{c}") for c in READING_COLUMNS])
 
 
-def merged_versions(spark: SparkSession, state_dir: str) -> dict[str, str]:
-    """Complete versions of the keyed table: the last batch merged into each, and its path."""
+def merged_versions(spark: SparkSession, state_dir: str) -> tuple[int, str | None, dict[str, str]]:
+    """Number and path of the keyed table's newest complete version, and the mark of every batch as last merged."""
     root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(state_dir)
     files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = {}
+    found = []
     for status in files.listStatus(root) if files.exists(root) else []:
         path = status.getPath()
         if path.getName().startswith("through-") and files.exists(path.suffix("/_SUCCESS")):
-            found[path.getName().split("-")[1]] = path.toString()
-    return found
+            # Tables of earlier releases have neither number nor mark: the last batch is the newest, and all are merged again.
+            _, batch, _, number, mark = [*path.getName().split("-"), "0", ""][:5]
+            found.append((int(number), batch, mark, path.toString()))
+    found.sort()
+    return found[-1][0] if found else 0, found[-1][3] if found else None, {batch: mark for _, batch, mark, _ in found}
 
 
 def merge_batches(spark: SparkSession, readings: DataFrame, state_dir: str, unit: str = "month",
@@ -100,28 +103,30 @@ def merge_batches(spark: SparkSession, readings: DataFrame, state_dir: str, unit
     """Merge the load batches that the keyed table lacks, in loaded_at order, and return the table.
 
     A batch is every reading loaded in one ``unit`` (day, week or month);
-    readings without a load time come first. Each merge writes a new version
-    of the table, so a merge that was cut off leaves the last one in force
-    and is done again by the next call. ``at_most`` ends the call after so
-    many batches.
+    readings without a load time come first. A batch is merged again when its
+    readings are no longer those that were merged, so readings may arrive at
+    any time and in any order. Each merge writes a new version of the table,
+    so a merge that was cut off leaves the last one in force and is done again
+    by the next call. ``at_most`` ends the call after so many batches.
     """
     loaded = F.col("loaded_at")
     key = F.coalesce(F.date_format(F.date_trunc(unit, loaded), "yyyyMMdd"), F.lit(""))
-    batches = sorted(r[0] for r in readings.select(key).distinct().collect())
-    versions = merged_versions(spark, state_dir)
-    last = max(versions, default=None)
-    table = spark.read.schema(readings.schema).parquet(versions[last]) if versions else readings.limit(0)
-    for batch in [b for b in batches if last is None or b > last][:at_most]:
+    mark = F.concat_ws("x", F.count(F.lit(1)), F.hex(F.bit_xor(F.xxhash64(*readings.columns))))
+    batches = sorted(tuple(r) for r in readings.groupBy(key.alias("batch")).agg(mark.alias("mark")).collect())
+    number, newest, merged = merged_versions(spark, state_dir)
+    table = spark.read.schema(readings.schema).parquet(newest) if newest else readings.limit(0)
+    for batch, mark in [b for b in batches if merged.get(b[0]) != b[1]][:at_most]:
         start = F.to_timestamp(F.lit(batch), "yyyyMMdd")
         rows = readings.where((loaded >= start) & (loaded < start + F.expr(f"INTERVAL 1 {unit}")) if batch else loaded.isNull())
-        table = write_table(latest_versions(table.unionByName(rows)), f"{state_dir}/through-{batch}-{uuid.uuid4().hex[:8]}")
+        number += 1
+        table = write_table(latest_versions(table.unionByName(rows)), f"{state_dir}/through-{batch}-{uuid.uuid4().hex[:8]}-{number:08d}-{mark}")
     return table
 
 
 def readings_upsert(spark: SparkSession, folder: str, unit: str = "month", state_dir: str | None = None) -> DataFrame:
     """Readings merged batch by batch into a table keyed by reading_id.
 
-    With a ``state_dir`` of an earlier call, only batches after its last one are merged.
+    With a ``state_dir`` of an earlier call, only batches with readings that came since are merged.
     """
     readings = read_table(spark, folder, "readings").select(*READING_COLUMNS)
     return merge_batches(spark, readings, state_dir or work_path(spark, "readings_upsert"), unit)

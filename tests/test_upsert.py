@@ -43,6 +43,16 @@ def test_each_batch_updates_the_table(spark, readings):
     assert seen == [None, "1.0", "2.0", "3.0"]
 
 
+def test_readings_that_arrive_between_calls(spark, readings):
+    state = work_path(spark, "upsert_test")
+    merge_batches(spark, readings, state)
+    later = [reading(1, datetime(2026, 3, 20), 4.0), reading(6, datetime(2026, 3, 21), 6.0), reading(7, None, 1.5), reading(8, datetime(2026, 1, 30), 2.5)]
+    grown = readings.union(spark.createDataFrame([tuple(r[c] for c in READING_COLUMNS) for r in later], readings.schema))
+    wanted = [(1, "4.0"), *WANTED[1:], (6, "6.0"), (7, "1.5"), (8, "2.5")]
+    assert values(merge_batches(spark, grown, state)) == wanted
+    assert values(merge_batches(spark, grown, state, at_most=0)) == wanted
+
+
 def test_unfinished_merge_is_ignored(spark, readings):
     state = work_path(spark, "upsert_test")
     merge_batches(spark, readings, state, at_most=2)
