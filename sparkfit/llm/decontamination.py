@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sparkfit.llm.text_batches import LETTERS, find_words, text_blocks
 from sparkfit.session import work_path
-from sparkfit.sources.sinks import write_table
+from sparkfit.sources.sinks import write_numbered, write_table
 from sparkfit.sources.tables import read_table
 
 PASSAGE, STRIDE = 32, 16
@@ -398,11 +398,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text
     return out.distinct().withColumnRenamed("id", id)
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents that contain no benchmark item."""
-    found = contaminated(docs, benchmark, id, text).select(F.col(id).alias("found_id")).distinct()
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+    """The documents that contain no benchmark item; those that share an id with one that does are kept."""
+    numbered = write_numbered(docs, work_path(docs.sparkSession, "decontamination"))
+    found = contaminated(numbered, benchmark, "number", f"row.{text}").select("number").distinct()
     found = write_table(found, work_path(docs.sparkSession, "decontamination"))
-    return docs.join(found, docs[id].eqNullSafe(found["found_id"]), "left_anti")
+    return numbered.join(found, "number", "left_anti").select("row.*")
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

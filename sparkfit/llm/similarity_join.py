@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from sparkfit.llm.components import connected_components
 from sparkfit.llm.text_batches import Block, find_words, mixed, run_hashes, runs_of_rows, text_blocks
 from sparkfit.session import work_path
-from sparkfit.sources.sinks import write_table
+from sparkfit.sources.sinks import write_numbered, write_table
 from sparkfit.sources.tables import read_table
 
 RUN = 5
@@ -283,15 +283,18 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", sim
 
 
 def keep_one_of_each(docs: DataFrame, id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
-    """The documents without those that nearly repeat another: of each class the one with the least id stays."""
-    found = near_duplicates(docs, id, text, similarity)
-    kept = found.where(F.col(id).eqNullSafe(F.col("class_id"))).groupBy(F.col(id).alias("kept_id")).agg(F.count("*").alias("kept_rows"))
+    """The documents without those that nearly repeat another: of each class one with the least id stays.
+
+    Rows are told apart by numbers of their own, so ids may be null or repeat;
+    a null id stays only where its class has no other.
+    """
+    numbered = write_numbered(docs, work_path(docs.sparkSession, "similarity"))
+    found = near_duplicates(numbered, "number", f"row.{text}", similarity).select("number", "class_id")
+    ids = numbered.select("number", F.col(f"row.{id}").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "number"))
+    kept = found.join(ids, "number").groupBy("class_id").agg(first.alias("first")).select("first.number")
     kept = write_table(kept, work_path(docs.sparkSession, "similarity"))
-    once, again = kept.where("kept_rows = 1"), kept.where("kept_rows > 1")
-    single = docs.join(once, docs[id].eqNullSafe(once["kept_id"]), "left_semi")
-    if again.isEmpty():
-        return single
-    return single.unionByName(docs.join(again, docs[id].eqNullSafe(again["kept_id"]), "left_semi").dropDuplicates([id]))
+    return numbered.join(kept, "number", "left_semi").select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

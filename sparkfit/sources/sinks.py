@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_lines(df: DataFrame, path: str, ordered: bool = True) -> str:
@@ -23,3 +24,11 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_numbered(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` with each row whole in ``row`` beside a ``number`` of its own, and return it read back.
+
+    The numbers are stored, so every later read of a row finds the same one.
+    """
+    return write_table(df.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), path)

@@ -53,3 +53,10 @@ def test_planted_items_are_found(spark, odd_docs):
     clean = without_benchmark(table, benchmark)
     assert clean.count() == table.count() - len({k for k, _ in want}) and clean.columns == table.columns
     assert contaminated(table, benchmark.limit(0)).count() == 0 and contaminated(table.limit(0), benchmark).count() == 0
+
+
+def test_clean_documents_that_share_an_id_stay(spark):
+    item = "which of the seven rivers in the northern valley carries most water during spring floods"
+    docs = [(id, text) for id in (None, 4) for text in (f"Question: {item}?", "a clean text", "another clean text")]
+    clean = without_benchmark(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted((r.doc_id or 0, r.text) for r in clean.collect()) == [(k, t) for k in (0, 4) for t in ("a clean text", "another clean text")]

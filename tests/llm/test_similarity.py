@@ -65,6 +65,15 @@ def test_one_document_of_each_class_stays(spark, odd_docs):
     assert keep_one_of_each(odd_docs.limit(0)).count() == 0
 
 
+def test_different_texts_without_an_id_of_their_own_stay(spark):
+    texts = ["one two three four five six", "red green blue", "red green blue", "some other words"]
+    docs = spark.createDataFrame([(id, t) for id in (None, 7) for t in texts] + [(3, "red green blue")], "doc_id long, text string")
+    kept = sorted((r.doc_id, r.text) for r in keep_one_of_each(docs).collect())
+    assert kept == [(3, "red green blue"), (7, "one two three four five six"), (7, "some other words")]
+    kept = keep_one_of_each(docs.where("doc_id is null")).collect()
+    assert sorted(r.text for r in kept) == sorted(set(texts))
+
+
 def test_components_of_a_long_chain(spark):
     order = np.random.default_rng(1).permutation(60).tolist()
     links = [*zip(order[:39], order[1:40]), *zip(order[40:59], order[41:60])]
