@@ -1,15 +1,16 @@
 """Texts scored by a hierarchical Pitman-Yor language model.
 
-Every kind of preceding word (none or one that ends a sentence, one that
-ends a clause, any other) is a restaurant in which the next words are seated
-at tables. New tables order their word from a restaurant that all of them
-share, so what one context lacks it takes from the others. Gibbs sweeps take
-out all customers of a word in a context and seat them again one by one, and
-the predictive probabilities are averaged over the sweeps.
-
-The model is spread over its words: each task seats its own words, and only
-the restaurants' totals pass between the sweeps. Random numbers depend on
-the word and the sweep alone, so any task can repeat the sweeps so far.
+Every preceding word is a restaurant in which the next words are seated at
+tables; the end of a text precedes the first word of the next. New tables
+order their word from a restaurant that all of them share, so what one
+preceding word lacks it takes from the others. Gibbs sweeps take out all
+customers of a word in a restaurant and seat them again one by one, and the
+predictive probabilities are averaged over the sweeps.
+
+The model is spread over its word pairs. Between the sweeps only the tables of
+each preceding and each next word are added up, and joined to the pairs again.
+Random numbers depend on the pair and the sweep alone, so any task can repeat
+the sweeps so far.
 """
 
 from __future__ import annotations
@@ -29,87 +30,80 @@ from sparkfit.session import work_path
 from sparkfit.sources.sinks import write_table
 from sparkfit.sources.tables import read_table
 
-CONTEXTS = 3
 DISCOUNT, STRENGTH = 0.75, 1.0
 SWEEPS = 4
 END = np.uint64(0x454E44)
-# Words that travel to every task with their scores: the most frequent ones, at most so many.
+# Word pairs that travel to every task with their scores: the most frequent ones, at most so many.
 HEAD = 1 << 18
-# Word counts that a task gathers before passing them on.
+# Word pairs that a task gathers before passing their counts on.
 GATHERED = 1 << 22
 
-_CONTEXT_OF = np.full(256, 2, dtype=np.int64)
-_CONTEXT_OF[list(b".!?")] = 0
-_CONTEXT_OF[list(b",;:)\"")] = 1
-
 
 def tokens_of(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """First row, hashes, contexts and row bounds of the tokens of each block; every text ends with END."""
+    """First row, hashes, preceding hashes and row bounds of the tokens of each block; every text ends with END."""
     for block in text_blocks(column):
         words = find_words(block, fold=True)
         hashes = np.insert(words.hashes | np.uint64(1), words.rows[1:], END)
-        bounds = words.rows + np.arange(block.rows + 1)
-        lasts = np.insert(_CONTEXT_OF[block.data[words.ends - 1]], words.rows[1:], 0)
-        contexts = np.append(0, lasts[:-1])
-        contexts[bounds[:-1]] = 0
-        yield block.first, hashes, contexts, bounds
+        yield block.first, hashes, np.append(END, hashes[:-1]), words.rows + np.arange(block.rows + 1)
+
 
+def pair_hashes(previous: np.ndarray, words: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        return mixed(previous * np.uint64(0x9E3779B97F4A7C15) + words) | np.uint64(1)
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """How often each word follows each context: ``word`` (hash) and ``n0``, ``n1``, ``n2``."""
+
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """How often each word follows each other one: ``previous`` and ``word`` (hashes) and ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
+        size = 0
         for batch in batches:
-            for _, hashes, contexts, _ in tokens_of(batch.column("text")):
-                held.append(np.stack([hashes, contexts.astype(np.uint64)]))
-                if sum(h.shape[1] for h in held) >= GATHERED:
+            for _, hashes, previous, _ in tokens_of(batch.column("text")):
+                held.append(np.stack([previous, hashes]))
+                size += len(hashes)
+                if size >= GATHERED:
                     yield tally(held)
-                    held = []
+                    held, size = [], 0
         if held:
             yield tally(held)
 
     def tally(held: list[np.ndarray]) -> pa.RecordBatch:
-        hashes, contexts = np.concatenate(held, axis=1)
-        words, place = np.unique(hashes, return_inverse=True)
-        counts = np.bincount(place * CONTEXTS + contexts.astype(np.int64), minlength=len(words) * CONTEXTS).reshape(-1, CONTEXTS)
-        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), *[pa.array(c) for c in counts.T.copy()]], ["word", "n0", "n1", "n2"])
+        previous, words = np.concatenate(held, axis=1)
+        _, first, counts = np.unique(pair_hashes(previous, words), return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(previous[first].view(np.int64)), pa.array(words[first].view(np.int64)), pa.array(counts)],
+                                          ["previous", "word", "n"])
 
-    parts = texts.mapInArrow(count, "word long, n0 long, n1 long, n2 long")
-    return parts.groupBy("word").agg(*[F.sum(f"n{k}").alias(f"n{k}") for k in range(CONTEXTS)])
+    return texts.mapInArrow(count, "previous long, word long, n long").groupBy("previous", "word").agg(F.sum("n").alias("n"))
 
 
 @dataclass
-class Totals:
-    """Customers, different words, and the tables in each context after every sweep so far."""
+class Model:
+    """Customers and tables, after every sweep so far, by preceding word (``before``) and by next word (``after``)."""
 
-    customers: np.ndarray
+    before: DataFrame
+    after: DataFrame
+    customers: int
     words: int
-    tables: list[np.ndarray]
-
-    def shared_chance(self, sweep: int, tables: np.ndarray) -> np.ndarray:
-        """Chance of words in the shared restaurant, to which their tables elsewhere have come as customers."""
-        new = (STRENGTH + DISCOUNT * self.words) / (self.words + 1)
-        return np.where(tables > 0, tables - DISCOUNT, new) / (self.tables[sweep].sum() + STRENGTH)
+    tables: list[int]
 
-    def chance(self, sweep: int, counts: np.ndarray, tables: np.ndarray, shared: np.ndarray) -> np.ndarray:
-        """Predictive chance of words in every context."""
-        ordered = STRENGTH + DISCOUNT * self.tables[sweep]
-        return (counts - DISCOUNT * tables + ordered * shared[:, None]) / (self.customers + STRENGTH)
+    def with_totals(self, pairs: DataFrame) -> DataFrame:
+        """Add what is known of both words to (previous, word) rows; zeros where a word is new."""
+        none = F.array(*[F.lit(0).cast("long")] * len(self.tables))
+        before = self.before.select(F.col("key").alias("previous"), F.col("n").alias("customers"), F.col("tables").alias("opened"))
+        after = self.after.select(F.col("key").alias("word"), F.col("n").alias("uses"), F.col("tables").alias("ordered"))
+        return pairs.join(before, "previous", "left").join(after, "word", "left").withColumns(
+            {"customers": F.coalesce("customers", F.lit(0)), "uses": F.coalesce("uses", F.lit(0)),
+             "opened": F.coalesce("opened", none), "ordered": F.coalesce("ordered", none)})
 
-    def unknown_chance(self, sweep: int) -> np.ndarray:
-        """Chance, in every context, of a word that was never seen."""
-        shared = (STRENGTH + DISCOUNT * self.words) / (self.tables[sweep].sum() + STRENGTH)
-        return (STRENGTH + DISCOUNT * self.tables[sweep]) * shared / (self.customers + STRENGTH)
 
-
-def uniform(words: np.ndarray, salt: int) -> np.ndarray:
+def uniform(pairs: np.ndarray, salt: int) -> np.ndarray:
     with np.errstate(over="ignore"):
-        return (mixed(words + np.uint64(salt) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(11)) / float(1 << 53)
+        return (mixed(pairs + np.uint64(salt) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(11)) / float(1 << 53)
 
 
-def seat(words: np.ndarray, customers: np.ndarray, opening: np.ndarray, salt: int) -> np.ndarray:
-    """Tables after seating each word's customers; ``opening`` is the weight of a new table.
+def seat(pairs: np.ndarray, customers: np.ndarray, opening: np.ndarray, salt: int) -> np.ndarray:
+    """Tables after seating each pair's customers; ``opening`` is the weight of a new table.
 
     The first sixteen customers sit down one by one, later ones in groups of a
     sixteenth of those seated, within which the chances hardly change.
@@ -120,64 +114,75 @@ def seat(words: np.ndarray, customers: np.ndarray, opening: np.ndarray, salt: in
     while len(left):
         group = np.minimum(np.maximum(seated // 16, 1), customers[left] - seated)
         chance = opening[left] / (seated - DISCOUNT * tables[left] + opening[left])
-        tables[left] += np.minimum(np.floor(group * chance + uniform(words[left], salt * 4096 + step)).astype(np.int64), group)
+        tables[left] += np.minimum(np.floor(group * chance + uniform(pairs[left], salt * 4096 + step)).astype(np.int64), group)
         seated, step = seated + group, step + 1
         going = seated < customers[left]
         left, seated = left[going], seated[going]
     return tables
 
 
-def run_sweeps(words: np.ndarray, counts: np.ndarray, totals: Totals, sweeps: int) -> tuple[np.ndarray, np.ndarray]:
-    """Tables of the words after so many sweeps, and their chances averaged over the sweeps with known totals."""
-    tables, chances = np.minimum(counts, 1), np.zeros(counts.shape)
+def seat_pairs(batch: pa.RecordBatch, totals: list[int], words: int, sweeps: int) -> tuple[np.ndarray, np.ndarray]:
+    """Tables of the pairs after so many sweeps, and their chances averaged over the sweeps with known totals."""
+    previous, word = (batch.column(c).to_numpy().view(np.uint64) for c in ("previous", "word"))
+    counts, customers = (batch.column(c).to_numpy() for c in ("n", "customers"))
+    opened, ordered = (batch.column(c).flatten().to_numpy().reshape(-1, len(totals)) for c in ("opened", "ordered"))
+    pairs, tables, chances = pair_hashes(previous, word), np.minimum(counts, 1), np.zeros(len(counts))
+    # A word without tables elsewhere is as likely as any other that is new to the shared restaurant.
+    new = STRENGTH + DISCOUNT * words
     for sweep in range(1, sweeps + 1):
-        for k in range(CONTEXTS):
-            elsewhere = tables.sum(axis=1) - tables[:, k]
-            opening = (STRENGTH + DISCOUNT * totals.tables[sweep - 1][k]) * totals.shared_chance(sweep - 1, elsewhere)
-            tables[:, k] = seat(words, counts[:, k], opening, sweep * CONTEXTS + k)
-        if sweep < len(totals.tables):
-            chances += totals.chance(sweep, counts, tables, totals.shared_chance(sweep, tables.sum(axis=1)))
-    return tables, chances / max(len(totals.tables) - 1, 1)
-
-
-def word_columns(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return batch.column("word").to_numpy().view(np.uint64), np.column_stack([batch.column(f"n{k}").to_numpy() for k in range(CONTEXTS)])
-
-
-def sample_totals(counted: DataFrame, sweeps: int = SWEEPS) -> Totals:
-    """Run the sweeps over all words; each passes on the tables of every context."""
-    first = counted.agg(F.count("*"), *[F.coalesce(F.sum(c), F.lit(0)) for k in range(CONTEXTS)
-                                        for c in (F.col(f"n{k}"), F.least(f"n{k}", F.lit(1)))]).first()
-    totals = Totals(np.array(first[1::2], dtype=np.float64), first[0], [np.array(first[2::2], dtype=np.float64)])
+        elsewhere = ordered[:, sweep - 1] - tables
+        shared = np.where(elsewhere > 0, elsewhere - DISCOUNT, new / (words + 1)) / (totals[sweep - 1] - tables + STRENGTH)
+        tables = seat(pairs, counts, (STRENGTH + DISCOUNT * (opened[:, sweep - 1] - tables)) * shared, sweep)
+        if sweep < len(totals):
+            shared = np.where(ordered[:, sweep] > 0, ordered[:, sweep] - DISCOUNT, new) / (totals[sweep] + STRENGTH)
+            chances += (counts - DISCOUNT * tables + (STRENGTH + DISCOUNT * opened[:, sweep]) * shared) / (customers + STRENGTH)
+    return tables, chances / max(len(totals) - 1, 1)
+
+
+def fit_model(pairs: DataFrame, sweeps: int = SWEEPS) -> Model:
+    """Run the sweeps over all pairs; each passes on the tables of every preceding and every next word."""
+    spark = pairs.sparkSession
+    store = lambda rows: write_table(rows, work_path(spark, "language_model"))
+    # A pair that was seen once has one table in every sweep.
+    before, after = (store(pairs.groupBy(F.col(c).alias("key")).agg(F.sum("n").alias("n"), F.count_if(F.col("n") == 1).alias("single"),
+                                                                 F.array(F.count("*")).alias("tables"))) for c in ("previous", "word"))
+    customers, words, tables = after.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum(F.col("tables")[0]), F.lit(0))).first()
+    model = Model(before, after, customers, words, [tables])
     for sweep in range(1, sweeps + 1):
 
-        def add_up(batches: Iterator[pa.RecordBatch], sweep: int = sweep) -> Iterator[pa.RecordBatch]:
+        def add_up(batches: Iterator[pa.RecordBatch], totals: list[int] = [*model.tables], sweep: int = sweep) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                tables = run_sweeps(*word_columns(batch), totals, sweep)[0].sum(axis=0)
-                yield pa.RecordBatch.from_arrays([pa.array([t]) for t in tables], ["n0", "n1", "n2"])
+                tables = seat_pairs(batch, totals, words, sweep)[0]
+                for after, column in enumerate(("previous", "word")):
+                    yield pa.RecordBatch.from_arrays([pa.array([bool(after)] * len(tables), pa.bool_()), batch.column(column), pa.array(tables)],
+                                                     ["after", "key", "seated"])
 
-        sums = counted.mapInArrow(add_up, "n0 long, n1 long, n2 long").agg(*[F.coalesce(F.sum(f"n{k}"), F.lit(0)) for k in range(CONTEXTS)])
-        totals.tables.append(np.array(sums.first(), dtype=np.float64))
-    return totals
+        repeated = model.with_totals(pairs.where("n > 1")).select("previous", "word", "n", "customers", "opened", "ordered")
+        sums = store(repeated.mapInArrow(add_up, "after boolean, key long, seated long").groupBy("after", "key").agg(F.sum("seated").alias("seated")))
+        grown = F.array_append("tables", F.col("single") + F.coalesce("seated", F.lit(0)))
+        model.before, model.after = (store(side.join(sums.where(F.col("after") == after).drop("after"), "key", "left").select("key", "n", "single", grown.alias("tables")))
+                                     for side, after in ((model.before, False), (model.after, True)))
+        model.tables.append(model.after.agg(F.coalesce(F.sum(F.col("tables")[sweep]), F.lit(0))).first()[0])
+    return model
 
 
-def score_words(counted: DataFrame, totals: Totals) -> DataFrame:
-    """Logarithms (base 10) of each word's add-one chance, ``base``, and of its chance in each context."""
-    size = totals.customers.sum() + totals.words + 1
+def score_pairs(pairs: DataFrame, model: Model, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` of (previous, word, n) rows with ``uses`` of the word in training, and logarithms (base 10)
+    of its add-one chance, ``base``, and of its chance after the preceding word, ``score``."""
+    totals, words, size = model.tables, model.words, model.customers + model.words + 1
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, counts = word_columns(batch)
-            chances = np.log10(np.maximum(run_sweeps(words, counts, totals, len(totals.tables) - 1)[1], 1e-300))
-            count = counts.sum(axis=1)
-            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(count), pa.array(np.log10((count + 1) / size)),
-                                              *[pa.array(c) for c in chances.T.copy()]], ["word", "n", "base", "s0", "s1", "s2"])
+            chances = seat_pairs(batch, totals, words, len(totals) - 1)[1]
+            uses = batch.column("uses")
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in keep], uses, pa.array(np.log10((uses.to_numpy() + 1) / size)),
+                                              pa.array(np.log10(np.clip(chances, 1e-300, 1)))], [*keep, "uses", "base", "score"])
 
-    return counted.mapInArrow(score, "word long, n long, base double, s0 double, s1 double, s2 double")
+    return model.with_totals(pairs).mapInArrow(score, ", ".join(f"{c} long" for c in [*keep, "uses"]) + ", base double, score double")
 
 
-def frequent_words(scored: DataFrame) -> pa.Table:
-    """The words above the least count that at most HEAD words reach."""
+def frequent_pairs(scored: DataFrame) -> pa.Table:
+    """The pairs above the least count that at most HEAD pairs reach."""
     sizes = scored.groupBy("n").count().orderBy(F.desc("n")).limit(HEAD).collect()
     least, total = 1 << 62, 0
     for row in sizes:
@@ -185,7 +190,7 @@ def frequent_words(scored: DataFrame) -> pa.Table:
         if total > HEAD:
             break
         least = row["n"]
-    return scored.where(F.col("n") >= least).drop("n").toArrow()
+    return scored.where(F.col("n") >= least).select("previous", "word", "base", "score").toArrow()
 
 
 def score_texts(docs: DataFrame, training: Column, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -200,47 +205,45 @@ def score_texts(docs: DataFrame, training: Column, id: str = "doc_id", text: str
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id).alias("id"), F.col(text).cast("string").alias("text"), training.alias("training"))
-    counted = write_table(count_words(rows.where("training").select("text")), work_path(spark, "language_model"))
-    totals = sample_totals(counted)
-    scored = write_table(score_words(counted, totals), work_path(spark, "language_model"))
-    head = frequent_words(scored)
-    keys = head["word"].to_numpy().view(np.uint64)
-    values = np.column_stack([head[c].to_numpy() for c in ("base", "s0", "s1", "s2")])
+    counted = write_table(count_pairs(rows.where("training").select("text")), work_path(spark, "language_model"))
+    model = fit_model(counted)
+    scored = write_table(score_pairs(counted, model, ["previous", "word", "n"]), work_path(spark, "language_model"))
+    head = frequent_pairs(scored)
+    keys = pair_hashes(*(head[c].to_numpy().view(np.uint64) for c in ("previous", "word")))
+    values = np.column_stack([head[c].to_numpy() for c in ("base", "score")])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = HashTable(len(keys) + 1)
         table.place(keys, np.arange(1, len(keys) + 1, dtype=np.int32))
-        known = np.vstack([np.zeros((1, 1 + CONTEXTS)), values])
+        known = np.vstack([np.zeros((1, 2)), values])
         row = TaskContext.get().partitionId() << 36
         for batch in batches:
-            for first, hashes, contexts, bounds in tokens_of(batch.column("text")):
-                entries = table.find(hashes)
-                sums = [np.add.reduceat(v, bounds[:-1]) for v in (entries > 0, known[entries, 0], known[entries, 1 + contexts])]
+            for first, hashes, previous, bounds in tokens_of(batch.column("text")):
+                entries = table.find(pair_hashes(previous, hashes))
+                sums = [np.add.reduceat(v, bounds[:-1]) for v in ((entries > 0).astype(np.int64), known[entries, 0], known[entries, 1])]
                 rare = np.flatnonzero(entries == 0)
                 cuts = np.searchsorted(rare, bounds).astype(np.int32)
-                lists = [pa.ListArray.from_arrays(cuts, pa.array(v)) for v in (hashes[rare].view(np.int64), contexts[rare].astype(np.int8))]
+                lists = [pa.ListArray.from_arrays(cuts, pa.array(v[rare].view(np.int64))) for v in (previous, hashes)]
                 size = len(bounds) - 1
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(first, size), pa.array(np.arange(row, row + size)), pa.array(np.diff(bounds)),
-                     pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]), *lists],
-                    ["id", "row", "n_tokens", "n_known", "base", "score", "words", "contexts"])
+                    [batch.column("id").slice(first, size), pa.array(np.arange(row, row + size)), pa.array(np.diff(bounds)), *map(pa.array, sums), *lists],
+                    ["id", "row", "n_tokens", "n_known", "base", "score", "previous", "words"])
                 row += size
 
     kind = rows.schema["id"].dataType.simpleString()
     found = rows.select("id", "text").mapInArrow(score, f"id {kind}, row long, n_tokens long, n_known long, base double, score double, "
-                                                        "words array<long>, contexts array<byte>")
+                                                        "previous array<long>, words array<long>")
     found = write_table(found, work_path(spark, "language_model"))
-    rare = found.select("row", F.explode(F.arrays_zip("words", "contexts")).alias("token")).select("row", "token.words", "token.contexts")
-    rare = rare.join(scored.withColumnRenamed("word", "words"), "words", "left")
-    size = float(totals.customers.sum())
-    unseen = np.log10(np.mean([totals.unknown_chance(k) for k in range(1, len(totals.tables))], axis=0))
-    own = F.coalesce(F.get(F.array("s0", "s1", "s2"), F.col("contexts").cast("int")),
-                     F.get(F.array(*[F.lit(float(u)) for u in unseen]), F.col("contexts").cast("int")))
-    base = F.coalesce("base", F.lit(-float(np.log10(size + totals.words + 1))))
-    sums = rare.groupBy("row").agg(F.count("n").alias("rare_known"), F.sum(base).alias("rare_base"), F.sum(own).alias("rare_score"))
-    whole = found.drop("words", "contexts").join(sums, "row", "left")
+    rare = found.select("row", F.explode(F.arrays_zip("previous", "words")).alias("token"))
+    rare = rare.select("row", "token.previous", F.col("token.words").alias("word"))
+    seen = rare.join(scored.drop("n"), ["previous", "word"])
+    unseen = rare.join(scored.select("previous", "word"), ["previous", "word"], "left_anti").withColumn("n", F.lit(0).cast("long"))
+    parts = seen.select("row", "uses", "base", "score").unionByName(score_pairs(unseen, model, ["row"]))
+    sums = parts.groupBy("row").agg(F.count_if(F.col("uses") > 0).alias("rare_known"), F.sum("base").alias("rare_base"), F.sum("score").alias("rare_score"))
+    whole = found.drop("previous", "words").join(sums, "row", "left")
     plus = lambda one, other: F.col(one) + F.coalesce(other, F.lit(0))
-    return whole.select(F.col("id").alias(id), "n_tokens", plus("n_known", "rare_known").alias("n_known"), F.lit(int(size)).cast("long").alias("train_tokens"),
+    return whole.select(F.col("id").alias(id), "n_tokens", plus("n_known", "rare_known").alias("n_known"),
+                        F.lit(model.customers).cast("long").alias("train_tokens"),
                         plus("base", "rare_base").alias("base_score"), plus("score", "rare_score").alias("score"))
 
 

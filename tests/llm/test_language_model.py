@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from sparkfit.llm import language_model
-from sparkfit.llm.language_model import count_words, run_sweeps, sample_totals, score_texts, word_columns
+from sparkfit.llm.language_model import count_pairs, fit_model, score_pairs, score_texts
 
 
 def tokens(text):
@@ -45,12 +45,19 @@ def test_scores_equal_plain_counts_and_beat_them(spark, odd_docs, monkeypatch):
 
 def test_chances_of_all_words_add_up_to_one(spark):
     docs = spark.createDataFrame([("a b, a c. b a a",), ("a d. e, f a b",), (None,)], "text string")
-    counted = count_words(docs).cache()
-    totals = sample_totals(counted, sweeps=1)
-    words, counts = word_columns(pa_batch(counted))
-    chances = run_sweeps(words, counts, totals, 1)[1]
-    assert np.allclose(chances.sum(axis=0) + totals.unknown_chance(1), 1)
-
-
-def pa_batch(frame):
-    return frame.toArrow().combine_chunks().to_batches()[0]
+    counted = count_pairs(docs).cache()
+    model = fit_model(counted, sweeps=2)
+    unknown = spark.createDataFrame([(12,)], "key long")
+    every = model.before.select(F.col("key").alias("previous")).union(unknown).crossJoin(model.after.select(F.col("key").alias("word")).union(unknown))
+    every = every.join(counted, ["previous", "word"], "left").fillna(0, ["n"])
+    sums = score_pairs(every, model, ["previous"]).groupBy("previous").agg(F.sum(F.pow(F.lit(10.0), "score")).alias("sum")).collect()
+    assert len(sums) == model.before.count() + 1 and np.allclose([r["sum"] for r in sums], 1)
+
+
+def test_the_preceding_word_counts(spark):
+    # Made-up texts in which every word tells the next one, though all are equally frequent.
+    rng = random.Random(3)
+    texts = [" ".join(f"w{(start + k) % 40}" for k in range(30)) for start in (rng.randrange(40) for _ in range(200))]
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id int, text string")
+    held = [r for r in score_texts(docs, F.col("doc_id") >= 50).collect() if r.doc_id < 50]
+    assert sum(r.score for r in held) > 0.3 * sum(r.base_score for r in held)
