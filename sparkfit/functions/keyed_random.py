@@ -55,12 +55,12 @@ def _mix(z: np.ndarray) -> np.ndarray:
     return z
 
 
-def counter_uniform(seed: int, key: np.ndarray, chain: np.ndarray, step: int, stream: int) -> np.ndarray:
-    """Uniforms in (0, 1), one per (key, chain) pair, for one step and stream."""
+def counter_uniform(seed: int, key: np.ndarray, chain: np.ndarray, step: int | np.ndarray, stream: int) -> np.ndarray:
+    """Uniforms in (0, 1), one per (key, chain) pair, for one step and stream; a column of steps gives a row for each."""
     with np.errstate(over="ignore"):
         z = _mix(np.asarray(key, dtype=np.int64).astype(np.uint64) * _GOLDEN + np.uint64(seed & 0xFFFFFFFF))
         z = _mix(z ^ (np.asarray(chain, dtype=np.int64).astype(np.uint64) * _M1))
-        z = _mix(z ^ (np.uint64(step) * _M2 + np.uint64(stream)))
+        z = _mix(z ^ (np.asarray(step).astype(np.uint64) * _M2 + np.uint64(stream)))
     bits = (z >> np.uint64(11)).astype(np.float64)
     return (bits + 0.5) / float(1 << 53)
 

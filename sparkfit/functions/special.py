@@ -180,3 +180,29 @@ def beta_summary(alpha, beta):
     q025 = beta_ppf(np.full_like(alpha, 0.025), alpha, beta)
     q975 = beta_ppf(np.full_like(alpha, 0.975), alpha, beta)
     return mean, sd, q025, q975
+
+
+def _tail(ratio, start: int, stop: int, step: int, chunk: int = 65536) -> float:
+    """Sum of the products of ``ratio`` from ``start`` towards ``stop``; the ratios fall."""
+    total, last = 0.0, 1.0
+    for low in range(start, stop, step * chunk):
+        i = np.arange(low, stop, step, dtype=float)[:chunk]
+        factors = ratio(i)
+        with np.errstate(over="ignore"):
+            terms = last * np.cumprod(factors)
+        total, last = total + terms.sum(), terms[-1]
+        if factors[-1] < 1 and last <= 1e-18 * total:
+            break
+    return total
+
+
+def hypergeometric_cdf(x: int, total: int, marked: int, drawn: int) -> float:
+    """Probability of at most ``x`` marked ones among ``drawn`` of ``total``, of which ``marked`` are marked.
+
+    All probabilities are taken relative to that of exactly ``x``, so that no
+    large factorials are needed.
+    """
+    rest = total - marked - drawn
+    below = 1.0 + _tail(lambda i: i * (rest + i) / ((marked - i + 1) * (drawn - i + 1)), x, max(0, -rest), -1)
+    above = _tail(lambda i: (marked - i) * (drawn - i) / ((i + 1) * (rest + i + 1)), x, min(marked, drawn), 1)
+    return float(below / (below + above))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from sparkfit.functions.special import beta_ppf
+from sparkfit.functions.special import beta_ppf, hypergeometric_cdf
 
 
 @pandas_udf(T.DoubleType())
@@ -25,6 +25,12 @@ def beta_quantile(p: float, alpha: Column, beta: Column) -> Column:
     return _beta_quantile(F.lit(float(p)), alpha, beta)
 
 
+@pandas_udf(T.DoubleType())
+def hypergeometric_tail(x: pd.Series, total: pd.Series, marked: pd.Series, drawn: pd.Series) -> pd.Series:
+    """Probability of at most ``x`` marked ones among ``drawn`` of ``total``; no argument may be NULL."""
+    return pd.Series([hypergeometric_cdf(*map(int, row)) for row in zip(x, total, marked, drawn)], dtype=float)
+
+
 def beta_posterior_columns(s: Column, n: Column) -> list[Column]:
     """Flat-prior posterior of a success rate: Beta(s+1, n−s+1) summaries."""
     alpha = (s + F.lit(1)).cast("double")

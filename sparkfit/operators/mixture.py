@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkfit.functions.columns import is_finite
-from sparkfit.operators.iterate import BLOCK_VALUES, COUNT, X, fit_by_group
+from sparkfit.operators.iterate import BLOCK_VALUES, COUNT, X, fit_by_group, history_field, record
 
 A_CAP = 700.0
 PARAMS = ["weight", "mu1", "sigma1", "mu2", "sigma2"]
@@ -69,6 +69,29 @@ def _block_sums(x: np.ndarray, c: np.ndarray, p: dict[str, np.ndarray]) -> dict[
     return {k: np.array([v]) for k, v in sums.items()}
 
 
+def _log_density(x: Column) -> Column:
+    """ln(w·f₁(x) + (1−w)·f₂(x)); a component without weight adds nothing."""
+    def part(w: Column, mu: str, sigma: str) -> Column:
+        z = (x - F.col(mu)) / F.col(sigma)
+        return F.when(w > 0, F.log(w / F.col(sigma)) - 0.5 * z * z).otherwise(F.lit(float("-inf")))
+
+    a, b = part(F.col("weight"), "mu1", "sigma1"), part(F.lit(1.0) - F.col("weight"), "mu2", "sigma2")
+    top = F.greatest(a, b)
+    return top + F.log(F.exp(a - top) + F.exp(b - top)) - F.lit(0.5 * np.log(2 * np.pi))
+
+
+def _step_terms_with_loglik() -> dict[str, Column]:
+    return _step_terms() | {"loglik": F.col(COUNT) * _log_density(F.col(X))}
+
+
+def _block_sums_with_loglik(x: np.ndarray, c: np.ndarray, p: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    with np.errstate(all="ignore"):
+        a = np.log(p["weight"] / p["sigma1"]) - 0.5 * ((x - p["mu1"]) / p["sigma1"]) ** 2
+        b = np.log((1.0 - p["weight"]) / p["sigma2"]) - 0.5 * ((x - p["mu2"]) / p["sigma2"]) ** 2
+        density = np.logaddexp(a, b) - 0.5 * np.log(2 * np.pi)
+    return _block_sums(x, c, p) | {"loglik": np.array([c @ density])}
+
+
 def _m_step(st, p, n, floor):
     with np.errstate(divide="ignore", invalid="ignore"):
         m1, m2 = st["s1"] / st["s0"], st["t1"] / st["t0"]
@@ -119,7 +142,7 @@ def gmm_one_step(df: DataFrame, value: str, w: float, mu1: float, sigma1: float,
 
 def gmm_fit(df: DataFrame, value: str, by: Sequence[str] = (), tol: float | None = 1e-3,
             max_iter: int = 500, min_rows: int = 1, sigma_floor: float = 1e-6, init: DataFrame | None = None,
-            block_values: int = BLOCK_VALUES) -> DataFrame:
+            block_values: int = BLOCK_VALUES, history: bool = False) -> DataFrame:
     """Fit a two-normal mixture to the finite values of ``value``, per group.
 
     Returns one row per group with ``by`` columns and n, n1, weight, mu1,
@@ -131,8 +154,13 @@ def gmm_fit(df: DataFrame, value: str, by: Sequence[str] = (), tol: float | None
 
     ``init`` is a table of the group columns with weight, mu1, sigma1, mu2 and
     sigma2 to start from; groups without a full row take the default start.
+
+    With ``history`` there are two more columns: loglik at the final
+    parameters, and the parameters and log-likelihood after every step, with
+    the components in the order of the start.
     """
     warm = init is not None
+    schema = T.StructType([*FIT_SCHEMA.fields, T.StructField("loglik", T.DoubleType()), history_field(PARAMS)]) if history else FIT_SCHEMA
 
     def solve(moments, sums):
         n, mean, sd = moments["n"], moments["mean"], np.sqrt(moments["var"])
@@ -144,12 +172,16 @@ def gmm_fit(df: DataFrame, value: str, by: Sequence[str] = (), tol: float | None
         conv = np.zeros(len(n), dtype=bool)
         active = sd > 0
         bad = ~active
+        steps: list[list[dict]] = [[] for _ in n]
         for _ in range(max_iter):
             idx = np.flatnonzero(active)
             if idx.size == 0:
                 break
             p = {k: v[idx] for k, v in cur.items()}
-            new = _m_step(sums(idx, p), p, n[idx], sigma_floor * sd[idx])
+            st = sums(idx, p)
+            if history:
+                record(steps, idx, iters[idx], {"loglik": st["loglik"]} | p)
+            new = _m_step(st, p, n[idx], sigma_floor * sd[idx])
             change = sum(np.abs(new[k] - p[k]) for k in PARAMS[1:])
             for k in cur:
                 cur[k][idx] = new[k]
@@ -167,10 +199,19 @@ def gmm_fit(df: DataFrame, value: str, by: Sequence[str] = (), tol: float | None
             "mu2": np.where(swap, cur["mu1"], cur["mu2"]), "sigma2": np.where(swap, cur["sigma1"], cur["sigma2"])})
         table.loc[bad] = np.nan
         table.insert(0, "n", n.astype("int64"))
-        return table.assign(iterations=iters, converged=conv)
+        table = table.assign(iterations=iters, converged=conv)
+        if not history:
+            return table
+        loglik, idx = np.full(len(n), np.nan), np.flatnonzero(~bad)
+        if idx.size:
+            p = {k: v[idx] for k, v in cur.items()}
+            loglik[idx] = sums(idx, p)["loglik"]
+            record(steps, idx, iters[idx], {"loglik": loglik[idx]} | p)
+        return table.assign(loglik=loglik, history=steps)
 
     start = None if init is None else init.select(*by, *[F.col(k).cast("double").alias(f"start_{k}") for k in PARAMS])
-    return fit_by_group(df, value, by, solve, _step_terms, _block_sums, FIT_SCHEMA, min_rows, start, block_values)
+    terms, block_sums = (_step_terms_with_loglik, _block_sums_with_loglik) if history else (_step_terms, _block_sums)
+    return fit_by_group(df, value, by, solve, terms, block_sums, schema, min_rows, start, block_values)
 
 
 def label_regimes(df: DataFrame, value: str, fits: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -4,10 +4,10 @@
   sufficient statistics (the Gram matrix of [1, x, y]) per group.
 - Gradient descent for squared loss also needs only that Gram matrix, so
   every step runs on the driver after one Spark pass.
-- Newton logistic regression makes one pass per step: each task sums the
-  gradient Σ(y−p)x and Hessian Σp(1−p)xxᵀ of its rows per group.
-- Logistic gradient descent makes one pass per step for the gradient and
-  the loss; mini-batches are chosen by a keyed uniform per row and step.
+- Logistic regression packs the rows into matrices once. A Newton step sums the
+  gradient Σ(y−p)x and Hessian Σp(1−p)xxᵀ over them, a gradient step the
+  gradient and the loss; mini-batches are chosen by a keyed uniform per row
+  and step.
 
 Features arrive as ``array<double>`` of fixed length k; rows are assumed
 validated (see :mod:`sparkfit.operators.prepare`).
@@ -21,8 +21,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from sparkfit.functions.keyed_random import keyed_uniform
+from sparkfit.functions.keyed_random import counter_uniform
+from sparkfit.operators.blocks import Blocks, Steps
 from sparkfit.operators.linalg import full_rank, gram_rows, stack, sum_vectors, triu_size, unpack_sym
 
 
@@ -131,96 +133,122 @@ def _sigmoid(z):
         return 1.0 / (1.0 + np.exp(-z))
 
 
-def newton_logistic(df: DataFrame, label: str, features: str, k: int, by: Sequence[str] = (),
-                    intercept: bool = True, tol: float = 1e-8, max_iter: int = 25, min_rows: int = 1):
-    """Maximum-likelihood logistic regression per group by Newton steps from 0.
+def _logistic_matrix(label: str, features: str, intercept: bool):
+    """Packs rows as their design row followed by the label."""
+    return lambda pdf: np.column_stack([design(pdf, features, intercept), pdf[label].to_numpy(float)])
 
-    Returns ``{key: result}`` with coefficients (None when a group's Hessian
-    is singular or its labels are separable), n, converged, the inverse
-    Hessian at the last step and the history of (iteration, beta, step_norm).
-    """
-    by = list(by)
-    p = k + (1 if intercept else 0)
-    width = 1 + p + triu_size(p)
-    state: dict = {}
-    results: dict = {}
-
-    def rows_for(betas):
-        def rows(pdf):
-            x = design(pdf, features, intercept)
-            y = pdf[label].to_numpy(float)
-            if by:
-                eta = np.zeros(len(pdf))
-                for key, idx in pdf.groupby(by, sort=False, dropna=False).indices.items():
-                    key = key if isinstance(key, tuple) else (key,)
-                    eta[idx] = x[idx] @ betas.get(tuple(key), np.zeros(p))
-            else:
-                eta = x @ betas[()]
-            pr = _sigmoid(eta)
-            w = pr * (1.0 - pr)
-            out = np.empty((len(pdf), width))
-            out[:, 0] = 1.0
-            out[:, 1:1 + p] = (y - pr)[:, None] * x
-            out[:, 1 + p:] = gram_rows(x) * w[:, None]
-            return out
-        return rows
-
-    sample = df.select(*by, label, features)
-    active = None
+
+def _logistic_sums(m: np.ndarray, beta: np.ndarray) -> np.ndarray:
+    """Rows, summed log loss, Σ(y−p)x and Σp(1−p)xxᵀ at ``beta``."""
+    x, y = m[:, :-1], m[:, -1]
+    eta = x @ beta
+    p = _sigmoid(eta)
+    w = p * (1.0 - p)
+    return np.concatenate([[len(m), (np.logaddexp(0.0, eta) - y * eta).sum()], (y - p) @ x, ((x * w[:, None]).T @ x).ravel()])
+
+
+def _newton_steps(p: int, tol: float, max_iter: int) -> Steps:
+    """Newton steps from 0 until one is at most ``tol`` long."""
+    beta, history, inverse, norm = np.zeros(p), [], None, np.inf
     for it in range(1, max_iter + 1):
-        betas = {key: s["beta"] for key, s in state.items()} if state else {}
-        if not state:
-            betas = _ZeroDict(p)
-        data = sample if active is None else sample.join(active, by, "left_semi") if by else sample
-        sums = sum_vectors(data, by, rows_for(betas), width)
-        if it == 1:
-            for key, vec in sums.items():
-                n = int(round(vec[0]))
-                if n < min_rows:
-                    continue
-                state[key] = {"beta": np.zeros(p), "n": n, "history": [], "done": False, "ok": True, "inv": None}
-        next_active = []
-        for key, vec in sums.items():
-            s = state.get(key)
-            if s is None or s["done"]:
-                continue
-            grad = vec[1:1 + p]
-            h = unpack_sym(vec[1 + p:], p)
-            if not full_rank(h, 1e-12):
-                s["done"], s["ok"] = True, False
-                continue
-            step = np.linalg.solve(h, grad)
-            s["beta"] = s["beta"] + step
-            s["inv"] = np.linalg.inv(h)
-            norm = float(np.linalg.norm(step))
-            s["history"].append((it, s["beta"].copy(), norm))
-            if not np.all(np.isfinite(s["beta"])):
-                s["done"], s["ok"] = True, False
-            elif norm <= tol:
-                s["done"] = True
-            else:
-                next_active.append(key)
-        if not next_active:
+        sums = yield beta
+        n, hessian = int(round(sums[0])), sums[2 + p:].reshape(p, p)
+        norm = np.inf
+        if not full_rank(hessian, 1e-12):
             break
-        if by:
-            active = df.sparkSession.createDataFrame([list(k) for k in next_active], sample.select(*by).schema)
-    for key, s in state.items():
-        converged = s["ok"] and s["done"]
-        results[key] = {"beta": s["beta"] if converged else None, "n": s["n"], "converged": converged,
-                        "inv": s["inv"] if converged else None, "history": s["history"]}
-    return results
+        step = np.linalg.solve(hessian, sums[2:2 + p])
+        beta, inverse = beta + step, np.linalg.inv(hessian)
+        norm = float(np.linalg.norm(step))
+        history.append((it, beta, norm))
+        if norm <= tol or not np.all(np.isfinite(beta)):
+            break
+    converged = norm <= tol and bool(np.all(np.isfinite(beta)))
+    return {"beta": beta if converged else None, "n": n, "converged": converged,
+            "inv": inverse if converged else None, "history": history}
+
 
+def newton_logistic(df: DataFrame, label: str, features: str, k: int, intercept: bool = True, tol: float = 1e-8,
+                    max_iter: int = 25) -> dict:
+    """Maximum-likelihood logistic regression by Newton steps from 0.
+
+    Returns ``{(): result}``, or nothing without rows: coefficients (None when
+    the Hessian is singular or the labels are separable), n, converged, the
+    inverse Hessian at the last step and the history of (iteration, beta,
+    step_norm).
+    """
+    with Blocks(df.select(label, features), _logistic_matrix(label, features, intercept)) as blocks:
+        found = blocks.fit(lambda: _newton_steps(k + int(intercept), tol, max_iter), _logistic_sums)
+    return {} if found is None else {(): found}
 
-class _ZeroDict(dict):
-    def __init__(self, p):
-        super().__init__()
-        self.p = p
 
-    def get(self, key, default=None):
-        return np.zeros(self.p)
+def newton_logistic_by(df: DataFrame, label: str, features: str, k: int, by: Sequence[str], tol: float = 1e-8,
+                       max_iter: int = 25, min_rows: int = 1) -> DataFrame:
+    """:func:`newton_logistic` with an intercept for every group of at least ``min_rows`` rows.
+
+    Returns one row per group and index of a coefficient: ``by``, index,
+    coefficient, n, converged. Groups don't affect each other.
+    """
+    schema = T.StructType([T.StructField("index", T.IntegerType()), T.StructField("coefficient", T.DoubleType()),
+                           T.StructField("n", T.LongType()), T.StructField("converged", T.BooleanType())])
+
+    def steps() -> Steps:
+        fit = yield from _newton_steps(k + 1, tol, max_iter)
+        if fit["n"] < min_rows:
+            return []
+        return [(i, None if fit["beta"] is None else float(fit["beta"][i]), fit["n"], fit["converged"]) for i in range(k + 1)]
+
+    with Blocks(df.select(*by, label, features), _logistic_matrix(label, features, True), by) as blocks:
+        return blocks.fit_groups(steps, _logistic_sums, schema)
+
+
+def _penalised_steps(p: int, reg: float, tol: float, max_iter: int) -> Steps:
+    """Newton steps on mean log loss + ½·reg·‖w‖², halved where one would raise it; the first coefficient is free."""
+    penalty = np.full(p, float(reg))
+    penalty[0] = 0.0
+    beta, last, step = np.zeros(p), np.inf, np.zeros(p)
+    for _ in range(max_iter):
+        sums = yield beta + step
+        n, ahead = sums[0], beta + step
+        loss = sums[1] / n + 0.5 * penalty @ ahead ** 2
+        if not loss <= last + 1e-12 * abs(last):
+            step = 0.5 * step
+            continue
+        beta, last = ahead, loss
+        slope = sums[2:2 + p] / n - penalty * beta
+        step = np.linalg.lstsq(sums[2 + p:].reshape(p, p) / n + np.diag(penalty), slope, rcond=None)[0]
+        if np.linalg.norm(step) <= tol * (1.0 + np.linalg.norm(beta)):
+            break
+    return beta + step
+
+
+def penalised_logistic(df: DataFrame, label: str, features: str, k: int, penalties: Sequence[float], tol: float = 1e-10,
+                       max_iter: int = 200) -> dict[float, np.ndarray]:
+    """Intercept and weights that minimise mean log loss + ½·penalty·‖weights‖², for each penalty.
+
+    The rows must hold both labels; otherwise no intercept is best.
+    """
+    with Blocks(df.select(label, features), _logistic_matrix(label, features, True)) as blocks:
+        return {reg: blocks.fit(lambda reg=reg: _penalised_steps(k + 1, reg, tol, max_iter), _logistic_sums) for reg in penalties}
 
-    def __getitem__(self, key):
-        return np.zeros(self.p)
+
+def logistic_losses(df: DataFrame, label: str, features: str, models: dict[float, np.ndarray]) -> DataFrame:
+    """Every row's probability and log loss under each model: reg, label, p, loss."""
+    def score(batches):
+        for pdf in batches:
+            if len(pdf):
+                x, y = design(pdf, features, True), pdf[label].to_numpy(float)
+                for reg, beta in models.items():
+                    eta = x @ beta
+                    yield pd.DataFrame({"reg": reg, "label": y.astype("int32"), "p": _sigmoid(eta), "loss": np.logaddexp(0.0, eta) - y * eta})
+
+    return df.select(label, features).mapInPandas(score, "reg double, label int, p double, loss double")
+
+
+def _descent_sums(m: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """Rows, summed log loss and Σ(p−y)x at ``w``."""
+    x, y = m[:, :-1], m[:, -1]
+    eta = x @ w
+    return np.concatenate([[len(m), (np.logaddexp(0.0, eta) - y * eta).sum()], (_sigmoid(eta) - y) @ x])
 
 
 def logistic_gd(df: DataFrame, label: str, features: str, k: int, step: float = 0.1, reg: float = 1.0,
@@ -233,37 +261,33 @@ def logistic_gd(df: DataFrame, label: str, features: str, k: int, step: float =
     ‖w′−w‖ < 0.001·max(‖w′‖, 1). With ``fraction`` < 1 each step uses the
     rows whose keyed uniform (seed, step, id) is below ``fraction``.
     """
-    w = np.zeros(k)
-    history = []
-    sample = df.select(*([id_col] if id_col else []), label, features)
-    for t in range(1, max_iter + 1):
-        batch = sample
+    def descend() -> Steps:
+        w, history = np.zeros(k), []
+        for t in range(1, max_iter + 1):
+            sums = yield t, w
+            if not sums[0]:
+                break
+            loss = sums[1] / sums[0] + 0.5 * reg * float(w @ w)
+            eta = step / np.sqrt(t)
+            new = (1.0 - eta * reg) * w - eta * sums[2:] / sums[0]
+            history.append((t, float(loss), new))
+            short = np.linalg.norm(new - w) < 1e-3 * max(np.linalg.norm(new), 1.0)
+            w = new
+            if short:
+                break
+        return w, history
+
+    def sums(m: np.ndarray, at: tuple[int, np.ndarray]) -> np.ndarray:
+        t, w = at
         if fraction < 1.0:
-            batch = sample.where(keyed_uniform(seed, t, F.col(id_col)) < F.lit(float(fraction)))
-        current = w.copy()
-
-        def rows(pdf, current=current):
-            x = stack(pdf[features])
-            y = pdf[label].to_numpy(float)
-            eta = x @ current
-            pr = _sigmoid(eta)
-            out = np.empty((len(pdf), k + 2))
-            out[:, 0] = 1.0
-            # log loss computed stably from the linear score
-            out[:, 1] = np.logaddexp(0.0, eta) - y * eta
-            out[:, 2:] = (pr - y)[:, None] * x
-            return out
-
-        sums = sum_vectors(batch, [], rows, k + 2).get((), np.zeros(k + 2))
-        n = sums[0]
-        if n == 0:
-            break
-        loss = sums[1] / n + 0.5 * reg * float(current @ current)
-        g = sums[2:] / n
-        eta = step / np.sqrt(t)
-        new = (1.0 - eta * reg) * current - eta * g
-        history.append((t, float(loss), new.copy()))
-        w = new
-        if np.linalg.norm(new - current) < 1e-3 * max(np.linalg.norm(new), 1.0):
-            break
-    return w, history
+            ids = np.ascontiguousarray(m[:, -1]).view(np.int64)
+            m = m[counter_uniform(seed, ids, np.zeros(1, np.int64), t, 0) < fraction, :-1]
+        return _descent_sums(m, w)
+
+    def matrix(pdf: pd.DataFrame) -> np.ndarray:
+        rows = np.column_stack([stack(pdf[features]), pdf[label].to_numpy(float)])
+        # Ids keep their 64 bits: they are stored as they are, not converted.
+        return rows if fraction >= 1.0 else np.column_stack([rows, pdf[id_col].to_numpy(np.int64).view(float)])
+
+    with Blocks(df.select(*([id_col] if fraction < 1.0 else []), label, features), matrix) as blocks:
+        return blocks.fit(descend, sums) or (np.zeros(k), [])

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkfit.functions.columns import valid_vector
-from sparkfit.functions.keyed_random import keyed_normal
+from sparkfit.functions.keyed_random import counter_normal, keyed_normal
 from sparkfit.operators import regression as reg
+from sparkfit.operators.blocks import Blocks
 from sparkfit.operators.linalg import stack, sum_vectors, triu_size, unpack_sym, gram_rows
 from sparkfit.operators.prepare import REJECTION_REASONS, rejection_reason
 from sparkfit.session import work_path
@@ -155,24 +156,27 @@ def wild_bootstrap_replicates(spark: SparkSession, folder: str, replicates: int
 def bootstrap_coef_errors(spark: SparkSession, folder: str, replicates: int = 200, seed: int = 11) -> DataFrame:
     """Wild-bootstrap mean and standard error of every least-squares coefficient.
 
-    The design is fixed across replicates, so each refit needs only Xᵀy*
-    per replicate: one aggregate over the replicated rows gives all of them.
+    With the features fixed, a refit moves the coefficients by (XᵀX)⁻¹Xᵀ(z·r)
+    for residuals r. One pass adds up Xᵀ(z·r) for all replicates together; no
+    row is copied.
     """
     g = reg.gram_by(regression_rows(spark, folder), "y", "features", K).get(())
     beta = reg.solve_ols(g) if g else None
     if beta is None:
         return spark.createDataFrame([(i, None, None, None) for i in range(K + 1)],
                                      "index int, coefficient double, boot_mean double, boot_se double")
-    reps = wild_bootstrap_replicates(spark, folder, replicates, seed)
-    rows = reps.join(regression_rows(spark, folder).select("row_id", "features"), "row_id")
-
-    def vec(pdf):
-        x = reg.design(pdf, "features", True)
-        return x * pdf["y_star"].to_numpy(float)[:, None]
-
-    xty = sum_vectors(rows.select("replicate", "features", "y_star"), ["replicate"], vec, K + 1)
-    inv = np.linalg.inv(g.xtx)
-    boots = np.array([inv @ v for _, v in sorted(xty.items())])
+    matrix = lambda pdf: np.column_stack([reg.design(pdf, "features", True), pdf["y"], pdf["row_id"].to_numpy(np.int64).view(float)])
+
+    def sums(m):
+        x, ids = m[:, :K + 1], np.ascontiguousarray(m[:, -1]).view(np.int64)
+        total = np.zeros((K + 1, replicates))
+        for rows in np.array_split(np.arange(len(m)), len(m) * replicates // 1_000_000 + 1):
+            z = counter_normal(seed, ids[rows, None], np.arange(replicates), 0, 0)
+            total += (x[rows] * (m[rows, K + 1] - x[rows] @ beta)[:, None]).T @ z
+        return total.ravel()
+
+    noise = Blocks(regression_rows(spark, folder).select("row_id", "y", "features"), matrix, keep=False).totals(sums)[()]
+    boots = beta + np.linalg.solve(g.xtx, noise.reshape(K + 1, replicates)).T
     mean = boots.mean(axis=0)
     se = boots.std(axis=0, ddof=1) if len(boots) > 1 else np.full(K + 1, np.nan)
     data = [(i, float(beta[i]), float(mean[i]), float(se[i])) for i in range(K + 1)]
@@ -211,13 +215,7 @@ def logistic_newton_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 def logistic_newton_by_study(spark: SparkSession, folder: str, min_rows: int = 50) -> DataFrame:
     """Logistic coefficients per study with at least ``min_rows`` labelled rows."""
-    res = reg.newton_logistic(classification_rows(spark, folder), "outcome", "features", K, by=["study_id"],
-                              min_rows=min_rows)
-    data = []
-    for (study,), r in sorted(res.items()):
-        data += [(study, i, None if r["beta"] is None else float(r["beta"][i]), r["n"], r["converged"])
-                 for i in range(K + 1)]
-    return spark.createDataFrame(data, "study_id bigint, index int, coefficient double, n bigint, converged boolean")
+    return reg.newton_logistic_by(classification_rows(spark, folder), "outcome", "features", K, ["study_id"], min_rows=min_rows)
 
 
 def logistic_score(spark: SparkSession, folder: str) -> DataFrame:
