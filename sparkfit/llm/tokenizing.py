@@ -110,12 +110,14 @@ class HashTable:
 class PieceTable:
     """Values of every piece of text seen so far, found by the piece's 64-bit hash.
 
-    ``compute`` maps strings to arrays of values. When the table is full it
-    starts again from nothing, so memory stays bounded and results whole.
+    ``compute`` maps strings to arrays of values, and ``cut`` tells where the
+    pieces of a block start. When the table is full it starts again from
+    nothing, so memory stays bounded and results whole.
     """
 
-    def __init__(self, compute: Callable[[list[str]], list[np.ndarray]], dtype: str, kept: int = KEPT_PIECES):
-        self.compute, self.dtype, self.kept = compute, np.dtype(dtype), kept
+    def __init__(self, compute: Callable[[list[str]], list[np.ndarray]], dtype: str, kept: int = KEPT_PIECES,
+                 cut: Callable[[Block], np.ndarray] = piece_starts):
+        self.compute, self.dtype, self.kept, self.cut = compute, np.dtype(dtype), kept, cut
         self.clear()
 
     def clear(self) -> None:
@@ -144,7 +146,7 @@ class PieceTable:
 
     def values(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """Values of all texts of a block end to end, and where each text's values start and end."""
-        starts = piece_starts(block)
+        starts = self.cut(block)
         if not len(starts):
             return np.zeros(0, self.dtype), np.zeros(block.rows + 1, np.int64)
         ends = np.append(starts[1:], len(block.data))
