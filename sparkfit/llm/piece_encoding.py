@@ -6,8 +6,8 @@ it: two pieces fit if merging their joint text gives these two again. So an
 automaton finds all pieces that end at each character, a test of neighbours
 picks the one that holds, and the ids are then read from the end of the word.
 
-No piece reaches over a space behind another character, so words are encoded
-on their own, each different one once per process.
+Texts are cut wherever no piece holds the two characters side by side, such as
+in front of a space, and each different part is encoded once per process.
 """
 
 from __future__ import annotations
@@ -29,8 +29,10 @@ from sparkfit.sources.tables import read_table
 
 SPACE = "▁"
 
-# Pairs of pieces whose fit is kept per process, about 200 bytes each.
-MAX_PAIRS = 1 << 17
+# Ids that are turned into text at once.
+DECODED_IDS = 1 << 18
+
+NEVER = float("-inf")
 
 
 class PieceEncoder:
@@ -62,10 +64,25 @@ class PieceEncoder:
             if piece.strip(SPACE) or piece == SPACE:
                 self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
-        self.fitting: dict[tuple[str, str], bool] = {}
-
-    def merge(self, text: str) -> list[str]:
-        """Join neighbours, the pair of highest score first and of equal ones the leftmost, until none is a piece."""
+        # Which bytes follow each other, from one character to the next, inside any piece.
+        self.joined = np.zeros((256, 256), bool)
+        for piece in self.ids:
+            for before, after in zip(piece.replace(SPACE, " "), piece.replace(SPACE, " ")[1:]):
+                self.joined[before.encode()[-1], after.encode()[0]] = True
+        self.edges: dict[str, tuple[list, list] | None] = {}
+
+    def starts(self, block: Block) -> np.ndarray:
+        """Where a block can be cut: between characters that no piece holds side by side."""
+        cut = (block.data & 0xC0) != 0x80
+        cut[1:] &= ~self.joined[block.data[:-1], block.data[1:]]
+        cut[block.bounds[:-1][np.diff(block.bounds) > 0]] = True
+        return np.flatnonzero(cut)
+
+    def merge(self, text: str, splits: list[tuple[str, str]] | None = None) -> list[str]:
+        """Join neighbours, the pair of highest score first and of equal ones the leftmost, until none is a piece.
+
+        ``splits`` receives the joined pairs in order.
+        """
         parts: list[str | None] = list(text)
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
         queue: list[tuple[float, int, int, str]] = []
@@ -83,6 +100,8 @@ class PieceEncoder:
             # Either part may have been merged since the pair was offered.
             if parts[left] is None or parts[right] is None or after[left] != right or parts[left] + parts[right] != joint:
                 continue
+            if splits is not None:
+                splits.append((parts[left], parts[right]))
             parts[left], parts[right] = joint, None
             after[left] = after[right]
             if after[right] < len(parts):
@@ -91,13 +110,44 @@ class PieceEncoder:
             offer(left, after[left])
         return [p for p in parts if p is not None]
 
+    def grown(self, piece: str) -> tuple[list, list] | None:
+        """How the first and the last symbol of a piece grow while it is merged: (symbol, score of its next merge) in order.
+
+        None for pieces that merging never gives.
+        """
+        if piece not in self.edges:
+            splits: list[tuple[str, str]] = []
+            found = None
+            if len(piece) == 1:
+                found = [(piece, NEVER)], [(piece, NEVER)]
+            elif self.merge(piece, splits) == [piece]:
+                first, last = (self.grown(part)[side][:-1] for side, part in enumerate(splits[-1]))
+                score = self.scores[piece]
+                found = tuple([*edge, (part, score), (piece, NEVER)] for edge, part in zip((first, last), splits[-1]))
+            self.edges[piece] = found
+        return self.edges[piece]
+
     def fits(self, left: str, right: str) -> bool:
-        """Whether ``right`` can follow ``left`` in an encoding; nothing in front counts as an empty piece."""
-        if (left, right) not in self.fitting:
-            if len(self.fitting) >= MAX_PAIRS:
-                self.fitting.clear()
-            self.fitting[left, right] = self.merge(left + right) == ([left, right] if left else [right])
-        return self.fitting[left, right]
+        """Whether merging ``left`` + ``right`` gives these two again; nothing in front counts as an empty piece.
+
+        It does unless the symbols that meet at the border join before either grows on.
+        """
+        after = self.grown(right)
+        if after is None or not left:
+            return after is not None
+        ends, starts = self.grown(left)[1], after[0]
+        i = j = 0
+        while True:
+            (end, end_next), (start, start_next) = ends[i], starts[j]
+            joint = self.scores.get(end + start)
+            if joint is not None and joint > end_next and joint >= start_next:
+                return False
+            if end_next == start_next == NEVER:
+                return True
+            if end_next >= start_next:
+                i += 1
+            else:
+                j += 1
 
     def pieces(self, text: str) -> list[str]:
         """Pieces of a text of known characters with no space but a first one."""
@@ -115,7 +165,7 @@ class PieceEncoder:
         return found[::-1]
 
     def encode(self, word: str) -> np.ndarray:
-        """Ids of a word with the spaces in front of it."""
+        """Ids of a part of a text that has spaces only in front."""
         text = word.lstrip(" ")
         spaces = len(word) - len(text)
         found: list[str] = []
@@ -136,19 +186,10 @@ class PieceEncoder:
         return np.array(ids, dtype=np.int32)
 
 
-def word_starts(block: Block) -> np.ndarray:
-    """The first space in front of every word; each text of the block starts with a space."""
-    space = block.data == 32
-    first = space.copy()
-    first[1:] &= ~space[:-1]
-    first[block.bounds[:-1][np.diff(block.bounds) > 0]] = True
-    return np.flatnonzero(first)
-
-
 @lru_cache(maxsize=2)
 def piece_encoder(model: bytes) -> tuple[PieceEncoder, PieceTable]:
     encoder = PieceEncoder(model)
-    return encoder, PieceTable(lambda words: [encoder.encode(w) for w in words], "int32", cut=word_starts)
+    return encoder, PieceTable(lambda words: [encoder.encode(w) for w in words], "int32", cut=encoder.starts)
 
 
 def read_model(name: str, folder: str | None = None) -> bytes:
@@ -190,16 +231,20 @@ def decode_pieces(encoded: DataFrame, model: bytes, ids: str = "ids", text: str
         sizes = np.array([len(c) for c in contents])
         firsts, pool = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(contents), np.uint8)
         for batch in batches:
-            lists = batch.column(ids)
-            flat = lists.flatten().to_numpy()
-            counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
-            ends = np.concatenate([[0], np.cumsum(sizes[flat])])
-            data = pool[np.repeat(firsts[flat] - ends[:-1], sizes[flat]) + np.arange(ends[-1])].tobytes()
-            bounds = ends[np.concatenate([[0], np.cumsum(counts)])].tolist()
-            # The encoder put one space in front.
-            texts = [data[a:b].removeprefix(b" ").decode("utf-8", "replace") for a, b in zip(bounds, bounds[1:])]
-            columns = [pa.array(texts, pa.string()) if name == text else batch.column(name) for name in schema.names]
-            yield pa.RecordBatch.from_arrays(columns, schema.names)
+            counts = pc.fill_null(pc.list_value_length(batch.column(ids)), 0).to_numpy(zero_copy_only=False)
+            ends, low = np.cumsum(counts), 0
+            while low < len(counts):
+                high = max(low + 1, int(np.searchsorted(ends, ends[low] - counts[low] + DECODED_IDS, side="right")))
+                part = batch.slice(low, high - low)
+                flat = part.column(ids).flatten().to_numpy()
+                stops = np.concatenate([[0], np.cumsum(sizes[flat])])
+                data = pool[np.repeat(firsts[flat] - stops[:-1], sizes[flat]) + np.arange(stops[-1])].tobytes()
+                bounds = stops[np.concatenate([[0], np.cumsum(counts[low:high])])].tolist()
+                # The encoder put one space in front.
+                texts = [data[a:b].removeprefix(b" ").decode("utf-8", "replace") for a, b in zip(bounds, bounds[1:])]
+                yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if name == text else part.column(name) for name in schema.names],
+                                                 schema.names)
+                low = high
 
     return encoded.mapInArrow(decode, schema)
 
