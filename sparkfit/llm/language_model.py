@@ -127,14 +127,14 @@ def seat_pairs(batch: pa.RecordBatch, totals: list[int], words: int, sweeps: int
     counts, customers = (batch.column(c).to_numpy() for c in ("n", "customers"))
     opened, ordered = (batch.column(c).flatten().to_numpy().reshape(-1, len(totals)) for c in ("opened", "ordered"))
     pairs, tables, chances = pair_hashes(previous, word), np.minimum(counts, 1), np.zeros(len(counts))
-    # A word without tables elsewhere is as likely as any other that is new to the shared restaurant.
-    new = STRENGTH + DISCOUNT * words
+    # What the shared restaurant keeps for new tables falls on all known words and one unseen event alike.
+    new = (STRENGTH + DISCOUNT * words) / (words + 1)
     for sweep in range(1, sweeps + 1):
         elsewhere = ordered[:, sweep - 1] - tables
-        shared = np.where(elsewhere > 0, elsewhere - DISCOUNT, new / (words + 1)) / (totals[sweep - 1] - tables + STRENGTH)
+        shared = (np.maximum(elsewhere - DISCOUNT, 0) + new) / (totals[sweep - 1] - tables + STRENGTH)
         tables = seat(pairs, counts, (STRENGTH + DISCOUNT * (opened[:, sweep - 1] - tables)) * shared, sweep)
         if sweep < len(totals):
-            shared = np.where(ordered[:, sweep] > 0, ordered[:, sweep] - DISCOUNT, new) / (totals[sweep] + STRENGTH)
+            shared = (np.maximum(ordered[:, sweep] - DISCOUNT, 0) + new) / (totals[sweep] + STRENGTH)
             chances += (counts - DISCOUNT * tables + (STRENGTH + DISCOUNT * opened[:, sweep]) * shared) / (customers + STRENGTH)
     return tables, chances / max(len(totals) - 1, 1)
 

@@ -20,7 +20,8 @@ WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 
-# Frequent function words of English, German, French and Spanish.
+# Frequent function words of these languages: English, German, French and Spanish.
+STOP_WORD_LANGUAGES = ["en", "de", "fr", "es"]
 STOP_WORDS = ["the", "be", "to", "of", "and", "that", "have", "with", "der", "die", "und", "in", "den", "von", "zu", "das",
               "mit", "les", "des", "et", "le", "la", "de", "un", "est", "en", "que", "el", "los", "las", "con", "por"]
 
@@ -48,12 +49,14 @@ class Rule:
 
 RULES = (
     Rule("short_words", "word_chars", "n_words", low=3),
-    Rule("long_words", "word_chars", "n_words", high=10),
+    Rule("long_words", "spaced_chars", "n_words", high=10),
     Rule("symbols", "n_symbols", "n_words", high=0.1),
     Rule("exclamations", "n_exclamations", "n_words", high=0.3),
     Rule("no_stop_words", "n_stop_words", low=2, from_words=50),
     Rule("repeated_lines", "n_dup_lines", "n_lines", high=0.5),
 )
+# Characters of Thai, Lao, Burmese, Khmer, Japanese and Chinese, which put no spaces between words.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -83,19 +86,29 @@ def measure_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     """The row of each document as ``row``, with the measures of its whole text.
 
     Null and empty texts measure zero throughout. Windows are compared by
-    64-bit hashes of their words.
+    64-bit hashes of their words. Capitals don't matter to stop words; these are
+    unknown (NULL) where ``docs`` has a column ``lang`` with another language than
+    :data:`STOP_WORD_LANGUAGES` or none. Memory follows the longest text.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
+    listed = F.coalesce(F.lower(F.col("lang").cast("string")).isin(STOP_WORD_LANGUAGES), F.lit(False)) if "lang" in docs.columns else F.lit(True)
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"), listed.alias("listed"))
     words = F.array_remove(F.split("text", SPACES), "")
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    rows = rows.select("row", words.alias("words"), lines.alias("lines"), only(F.col("text"), "#*$%&|<>").alias("n_symbols"),
+    rows = rows.select("row", "text", "listed", words.alias("words"), lines.alias("lines"), only(F.col("text"), "#*$%&|<>").alias("n_symbols"),
                        only(F.col("text"), "!").alias("n_exclamations"))
     rows = rows.select(
         "row", "n_symbols", "n_exclamations", F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"), F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.size(F.array_intersect("words", F.array(*map(F.lit, STOP_WORDS)))).alias("n_stop_words"),
+        "text", "words", "listed",
         F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
+    # Only texts with few stop words as they stand are lowered, and only those with long words searched for unspaced scripts.
+    stop_words = lambda found: F.size(F.array_intersect(found, F.array(*map(F.lit, STOP_WORDS))))
+    few = F.when(stop_words(F.col("words")) < 2, stop_words(F.transform("words", F.lower))).otherwise(F.lit(2))
+    rows = rows.withColumns({
+        "n_stop_words": F.when(F.col("listed"), few),
+        "spaced_chars": F.when(F.col("word_chars") > 10 * F.col("n_words"), F.col("word_chars") - only(F.col("text"), UNSPACED))
+                         .otherwise(F.col("word_chars"))}).drop("text", "words", "listed")
     firsts = F.slice("hashes", 1, F.greatest(F.size("hashes") - WINDOW + 1, F.lit(0)))
     rows = rows.withColumn("windows", F.transform(firsts, lambda first, at: F.xxhash64(
         first, *[F.get("hashes", at + k) for k in range(1, WINDOW)])))

@@ -18,9 +18,12 @@ import numpy as np
 
 from sparkfit.llm.text_batches import Block, span_hashes
 
-# Different pieces kept per process. Each takes about 40 bytes.
+# Different pieces kept per process. Each takes about 40 bytes, and twice that while the table grows.
 KEPT_PIECES = 1 << 21
 
+# The same where the tokenizers library works out the pieces: it is fast enough to do some of them again.
+KEPT_ENCODED = 1 << 19
+
 
 def tokenizer_text(name: str, folder: str | None = None) -> str:
     """Contents of a tokenizer file, read where the job starts and sent to the tasks.
@@ -177,7 +180,7 @@ def encoder(tokenizer_json: str) -> PieceTable:
     tokenizer = Tokenizer.from_str(tokenizer_json)
     width = id_type(tokenizer.get_vocab_size())
     return PieceTable(lambda pieces: [np.array(e.ids, dtype=width)
-                                      for e in tokenizer.encode_batch(pieces, add_special_tokens=False)], width)
+                                      for e in tokenizer.encode_batch(pieces, add_special_tokens=False)], width, KEPT_ENCODED)
 
 
 def id_type(vocabulary_size: int) -> str:

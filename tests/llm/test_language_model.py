@@ -61,3 +61,12 @@ def test_the_preceding_word_counts(spark):
     docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id int, text string")
     held = [r for r in score_texts(docs, F.col("doc_id") >= 50).collect() if r.doc_id < 50]
     assert sum(r.score for r in held) > 0.3 * sum(r.base_score for r in held)
+
+
+def test_invented_words_score_worse_than_held_out_text(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").where("length(text) > 200").select("doc_id", "text", (F.col("doc_id") % 5 > 0).alias("base"))
+    # A made-up text of words that occur nowhere.
+    invented = spark.createDataFrame([(-1, " ".join(f"qx{k}zv" for k in range(200)), False)], docs.schema)
+    rows = score_texts(docs.union(invented), F.col("base")).collect()
+    per_token = {r.doc_id: r.score / r.n_tokens for r in rows}
+    assert per_token[-1] < min(v for k, v in per_token.items() if k >= 0)

@@ -60,6 +60,16 @@ def invented_texts(spark, count=600):
     return spark.createDataFrame(rows, "doc_id long, text string, quality int, toxic int")
 
 
+def test_clean_texts_of_other_languages_and_in_capitals_are_kept(spark):
+    english = "The river was quiet in the morning and the boats lay by the old bridge while people walked to the market. " * 3
+    russian = "Утром река была тихой, лодки стояли у старого моста, а люди шли на рынок за хлебом. Потом начался дождь. " * 4
+    chinese = " ".join(f"早上河水很安静，小船停在旧桥旁边，人们走向第{k}个市场买面包。" for k in "一二三四五六七八九十百千")
+    english, russian = (" ".join(f"{w}{k}" if k % 3 else w for k, w in enumerate(t.split())) for t in (english, russian))
+    rows = [("en", english), ("en", english.upper()), ("ru", russian), ("zh", chinese), ("en", russian), ("en", "x" * 12 + (" " + "y" * 12) * 20)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "id int, lang string, text string")
+    assert sorted(r["id"] for r in keep_good_texts(docs).collect()) == [0, 1, 2, 3]
+
+
 def test_quality_scores_of_held_out_texts(spark, odd_docs):
     docs = invented_texts(spark)
     described = describe_texts(docs).join(docs.select(F.col("doc_id").alias("id"), F.col("quality").alias("label")), "id")
