@@ -20,12 +20,12 @@ def _normalise(terms: pd.Series) -> pd.Series:
 def normalise_terms(df: DataFrame, col: str, out: str) -> DataFrame:
     """Add ``out`` = NFC form of ``col``, trimmed of white space, lower case.
 
-    The Python step runs once per distinct spelling, not once per row: the
-    distinct raw terms are normalised and joined back on the raw value.
+    Plain ASCII terms take built-in functions; the Python step only works on
+    the others.
     """
-    spellings = df.select(col).where(F.col(col).isNotNull()).distinct()
-    mapping = spellings.select(F.col(col).alias("_raw"), _normalise(F.col(col)).alias(out))
-    return df.join(mapping, df[col] == mapping["_raw"], "left").drop("_raw")
+    plain = F.col(col).rlike(r"^[\x00-\x7F]*$")
+    trimmed = F.lower(F.regexp_replace(col, r"^[\x09-\x0D\x1C-\x20]+|[\x09-\x0D\x1C-\x20]+$", ""))
+    return df.withColumn(out, F.coalesce(F.when(plain, trimmed), _normalise(F.when(~plain, F.col(col)))))
 
 
 def clean_tallies(df: DataFrame) -> DataFrame:

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkfit.operators.text import clean_tallies, consecutive_index
+from sparkfit.operators.topic_model import TopicModel, fit_topics
 from sparkfit.sources.tables import read_table
 
 DEFAULT_TOPICS = 3
@@ -41,74 +39,53 @@ def doc_row_index(spark: SparkSession, folder: str) -> DataFrame:
     return consecutive_index(_tallies(spark, folder), "doc_id", "row_index")
 
 
-def corpus(spark: SparkSession, folder: str):
-    """Documents as sparse count vectors over all clean terms, and the terms."""
-    vocab = term_vocabulary(spark, folder, None).persist()
-    terms = [r["term"] for r in vocab.orderBy("term_index").collect()]
-    counts = term_counts_by_doc(spark, folder).join(vocab.select("term", "term_index"), "term")
-    width = len(terms)
+def lda_fit(spark: SparkSession, folder: str, k: int = DEFAULT_TOPICS, max_iter: int = 20, seed: int = 1) -> TopicModel:
+    """Topic model of all clean terms, with document concentration 50/k + 1 and topic concentration 1.1."""
+    return fit_topics(term_counts_by_doc(spark, folder), k, max_iter, seed=seed)
 
-    def to_vector(idx, vals):
-        order = np.argsort(idx)
-        return SparseVector(width, [int(idx[i]) for i in order], [float(vals[i]) for i in order])
 
-    as_vector = F.udf(to_vector, VectorUDT())
-    docs = (counts.groupBy("doc_id")
-            .agg(F.collect_list("term_index").alias("idx"), F.collect_list("n").alias("vals"))
-            .select("doc_id", as_vector("idx", "vals").alias("features")))
-    return docs, terms
-
-
-def lda_fit(spark: SparkSession, folder: str, k: int = DEFAULT_TOPICS, max_iter: int = 20, seed: int = 1):
-    """EM topic model with document concentration 50/k + 1 and topic concentration 1.1."""
-    docs, terms = corpus(spark, folder)
-    docs = docs.persist()
-    lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="em", docConcentration=[50.0 / k + 1.0],
-              topicConcentration=1.1, featuresCol="features")
-    model = lda.fit(docs)
-    return model, docs, terms
+def lda_topic_terms(spark: SparkSession, folder: str, k: int = DEFAULT_TOPICS) -> DataFrame:
+    """Expected count and probability of every term in every topic."""
+    return lda_fit(spark, folder, k).term_chances().select("topic", "term", "weight", "probability")
 
 
-def _topic_matrix(model) -> np.ndarray:
-    return model.topicsMatrix().toArray()
+def lda_fit_tallies(spark: SparkSession, folder: str, k: int = DEFAULT_TOPICS, top: int = 20) -> DataFrame:
+    """Fitted topics: each topic's ``top`` most likely terms by falling probability, and the model's log-likelihood."""
+    model = lda_fit(spark, folder, k)
+    place = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("probability"), "term"))
+    best = model.term_chances().withColumn("place", place).where(F.col("place") <= top)
+    listed = best.groupBy("topic").agg(F.array_sort(F.collect_list(F.struct("place", "term", "probability"))).alias("e"))
+    return listed.select("topic", F.col("e.term").alias("terms"), F.col("e.probability").alias("probabilities"),
+                         F.lit(model.loglik()).alias("log_likelihood"))
 
 
-def lda_topic_terms(spark: SparkSession, folder: str, k: int = DEFAULT_TOPICS) -> DataFrame:
-    """Expected count and probability of every vocabulary term in every topic."""
-    model, _, terms = lda_fit(spark, folder, k)
-    m = _topic_matrix(model)
-    totals = m.sum(axis=0)
-    data = [(t, terms[w], float(m[w, t]), float(m[w, t] / totals[t]))
-            for t in range(m.shape[1]) for w in range(m.shape[0])]
-    return spark.createDataFrame(data, "topic int, term string, weight double, probability double")
-
-
-def lda_fit_tallies(spark: SparkSession, folder: str, k: int = DEFAULT_TOPICS) -> DataFrame:
-    """Fitted topics: each topic's terms by falling probability and the model's log-likelihood."""
-    model, docs, terms = lda_fit(spark, folder, k)
-    loglik = float(model.logLikelihood(docs))
-    desc = model.describeTopics(len(terms)).collect()
-    data = [(r["topic"], [terms[i] for i in r["termIndices"]], [float(w) for w in r["termWeights"]], loglik)
-            for r in desc]
-    return spark.createDataFrame(data, "topic int, terms array<string>, probabilities array<double>, "
-                                       "log_likelihood double")
+def _with_top_topic(model: TopicModel) -> DataFrame:
+    best = F.array_position("proportions", F.array_max("proportions")) - 1
+    return model.proportions().select("doc_id", "proportions", best.cast("int").alias("top_topic"))
 
 
 def lda_doc_topics(spark: SparkSession, folder: str, k: int = DEFAULT_TOPICS) -> DataFrame:
     """Each document's topic proportions and its most likely topic."""
-    model, docs, _ = lda_fit(spark, folder, k)
-    from pyspark.ml.functions import vector_to_array
-    out = model.transform(docs).select("doc_id", vector_to_array("topicDistribution").alias("proportions"))
-    best = F.array_position(F.col("proportions"), F.array_max("proportions")) - 1
-    return out.select("doc_id", "proportions", best.cast("int").alias("top_topic"))
+    return _with_top_topic(lda_fit(spark, folder, k))
 
 
 def lda_report_job(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """Three-topic model: vocabulary size and each topic's weight on every term."""
-    model, _, terms = lda_fit(spark, folder, k)
-    m = _topic_matrix(model)
-    data = [(len(terms), t, terms[w], float(m[w, t])) for t in range(m.shape[1]) for w in range(m.shape[0])]
-    return spark.createDataFrame(data, "vocab_size int, topic int, term string, weight double")
+    model = lda_fit(spark, folder, k)
+    return model.term_chances().select(F.lit(model.vocabulary).cast("int").alias("vocab_size"), "topic", "term", "weight")
+
+
+def notice_languages(spark: SparkSession, folder: str, languages: int = 3) -> DataFrame:
+    """Tell notices in different languages apart, though nothing records which one a notice uses.
+
+    Words of one language occur together, so each topic of the notices' terms is
+    a language. Returns notice_id, ``language`` (0, 1…) and ``share``, how much of
+    the notice the model puts down to that language.
+    """
+    tallies = read_table(spark, folder, "notice_tallies").withColumnRenamed("notice_id", "doc_id")
+    counts = clean_tallies(tallies).groupBy("doc_id", "term").agg(F.sum("n").cast("bigint").alias("n"))
+    found = _with_top_topic(fit_topics(counts, languages))
+    return found.select(F.col("doc_id").alias("notice_id"), F.col("top_topic").alias("language"), F.array_max("proportions").alias("share"))
 
 
 TERM_COUNTS_BY_DOC_SQL = """

@@ -68,6 +68,13 @@ TERM_TALLIES = T.StructType([
     T.StructField("n", T.IntegerType()),
 ])
 
+NOTICE_TALLIES = T.StructType([
+    T.StructField("notice_id", T.LongType()),
+    T.StructField("section", T.IntegerType()),
+    T.StructField("term", T.StringType()),
+    T.StructField("n", T.IntegerType()),
+])
+
 TRIALS = T.StructType([
     T.StructField("trial_id", T.LongType()),
     T.StructField("unit_id", T.LongType()),
@@ -112,6 +119,7 @@ SCHEMAS = {
     "points": POINTS,
     "design_rows": DESIGN_ROWS,
     "term_tallies": TERM_TALLIES,
+    "notice_tallies": NOTICE_TALLIES,
     "trials": TRIALS,
     "events": EVENTS,
     "documents": DOCUMENTS,

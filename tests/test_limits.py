@@ -11,7 +11,7 @@ from sparkfit.operators.summary import moments
 from sparkfit.plans.design import labeled_rows, labeled_rows_rejections
 from sparkfit.plans.posteriors import rate_posterior_mh
 from sparkfit.plans.samples import distinct_events
-from sparkfit.plans.topics import corpus
+from sparkfit.plans.topics import lda_fit
 from sparkfit.streaming.jobs import stream_daily_moments_late_cutoff
 
 
@@ -30,8 +30,8 @@ def test_missing_groups_count_in_the_total_only(spark):
 def test_topic_corpus_has_every_term_and_document(spark, tmp_path):
     rows = [(k // 3, 1, f"term{k}", 1) for k in range(2400)]
     spark.createDataFrame(rows, "doc_id long, section int, term string, n int").write.parquet(str(tmp_path / "term_tallies.parquet"))
-    docs, terms = corpus(spark, str(tmp_path))
-    assert len(terms) == 2400 and docs.count() == 800
+    model = lda_fit(spark, str(tmp_path), max_iter=1)
+    assert model.vocabulary == model.terms.count() == 2400 and model.docs.count() == 800
 
 
 def test_one_event_of_differing_rows_is_chosen_by_order(spark, tmp_path):
