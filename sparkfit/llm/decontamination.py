@@ -5,7 +5,8 @@ decomposition of their TF-IDF vectors over the benchmark's own words, summed
 up by the tasks, gives a space of few dimensions in which passages are
 compared with the items by cosine. What comes near an item is then checked
 on the text by the longest common subsequence of words, with a closer look
-at the item's answer where the rest was reworded.
+at the item's answer where the rest was reworded. Items of a few words are
+looked for as they stand.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfit.llm.text_batches import LETTERS, find_words, text_blocks
+from sparkfit.llm.text_batches import LETTERS, find_words, run_hashes, text_blocks
 from sparkfit.session import work_path
 from sparkfit.sources.sinks import write_numbered, write_table
 from sparkfit.sources.tables import read_table
@@ -28,8 +29,10 @@ DIMENSIONS = 128
 NEAR = 0.5
 # Shares of an item's words that a text must have in order: as a copy, or reworded with the answer kept.
 COPIED, REWORDED, ANSWERED = 0.8, 0.65, 0.8
-# Items with fewer words say too little to be looked for.
+# Items with fewer words are only found word for word.
 LEAST_WORDS = 8
+# Runs of fewer words than this are ordinary phrases, which clean texts share with items by chance.
+SHORTEST = 4
 # Words that more than one in so many items uses say little about any of them.
 SHARED = 50
 # Items searched for together; their words and vectors travel to every task.
@@ -70,6 +73,47 @@ def hashed_words(text: str) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.uint64), *[find_words(b, LETTERS, fold=True).hashes for b in text_blocks(pa.array([text]))]])
 
 
+def short_item(text: str | None, answer: str | None) -> np.ndarray | None:
+    """Word hashes of an item that is only looked for word for word; its answer counts where the rest is too short."""
+    text, answer = text or "", answer or ""
+    words = hashed_words(f"{text} {answer}")
+    if not SHORTEST <= len(words) < LEAST_WORDS:
+        return None
+    asked = hashed_words(text)
+    return asked if len(asked) >= SHORTEST else words
+
+
+def find_short_items(docs: DataFrame, items: list[np.ndarray]) -> DataFrame:
+    """Documents among (id, text) rows that hold all words of an item side by side: (id, item, word), with the first place."""
+    runs: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    for width in sorted({len(words) for words in items}):
+        numbers = np.array([k for k, words in enumerate(items) if len(words) == width])
+        hashes = np.concatenate([run_hashes(items[k], width) for k in numbers])
+        order = np.argsort(hashes, kind="stable")
+        runs[width] = hashes[order], numbers[order]
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column("text")):
+                words = find_words(block, LETTERS, fold=True)
+                owner = words.row_of_each()
+                for width, (wanted, numbers) in runs.items():
+                    found = run_hashes(words.hashes, width)
+                    first, last = (np.searchsorted(wanted, found, side) for side in ("left", "right"))
+                    # Several items may have the same words; a run must not reach into the next text.
+                    places = np.flatnonzero((last > first) & (owner[:len(found)] == owner[width - 1:]))
+                    uses = (last - first)[places]
+                    item = numbers[np.repeat(first[places] - np.cumsum(uses) + uses, uses) + np.arange(uses.sum())]
+                    places = np.repeat(places, uses)
+                    _, once = np.unique(owner[places] * len(items) + item, return_index=True)
+                    if len(once):
+                        rows = owner[places[once]]
+                        yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(rows + block.first)), pa.array(item[once], pa.int64()),
+                                                          pa.array(places[once] - words.rows[rows], pa.int64())], ["id", "item", "word"])
+
+    return docs.mapInArrow(search, f"id {docs.schema['id'].dataType.simpleString()}, item long, word long")
+
+
 def find_terms(terms: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Number of each hash among the sorted terms, −1 for others."""
     at = np.minimum(np.searchsorted(terms, hashes), len(terms) - 1)
@@ -376,10 +420,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text
     """Documents that contain benchmark items: ``id``, ``item_id``, ``word``, ``share`` and ``answer_share``.
 
     ``word`` is about where the item starts, ``share`` how many of its words
-    the document has in order. Items without a text or with fewer than eight
-    words are not looked for; null and empty documents contain nothing. A row
-    that repeats a document's id is searched like any other. Items are taken
-    in blocks, each searched for in all documents.
+    the document has in order. Items with fewer than eight words are found
+    where all their words stand side by side; those with fewer than four, or
+    without a text, are not looked for. Null and empty documents contain
+    nothing, very long ones are searched to their end. A row that repeats a
+    document's id is searched like any other. Items are taken in blocks, each
+    searched for in all documents.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id).alias("id"), F.col(text).cast("string").alias("text"))
@@ -390,11 +436,15 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text
     blocks = max(1, -(-asked.count() // ITEMS))
     for block in range(blocks):
         part = asked.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
+        named = lambda ids: F.broadcast(spark.createDataFrame(list(enumerate(ids)), asked.select(F.lit(0).cast("long").alias("item"), "item_id").schema))
         items = Items.read(*([r[k] for r in part] for k in range(3)))
         if items and len(items.terms):
-            names = spark.createDataFrame(list(enumerate(items.ids)), asked.select(F.lit(0).cast("long").alias("item"), "item_id").schema)
-            found = find_items(rows, items).join(F.broadcast(names), "item")
+            found = find_items(rows, items).join(named(items.ids), "item")
             out = out.unionByName(found.select("id", "item_id", "word", "share", "answer_share"))
+        short = [(r["item_id"], words) for r in part if (words := short_item(r["text"], r["answer"])) is not None]
+        if short:
+            found = find_short_items(rows, [words for _, words in short]).join(named([id for id, _ in short]), "item")
+            out = out.unionByName(found.select("id", "item_id", "word", F.lit(1.0).alias("share"), F.lit(1.0).alias("answer_share")))
     return out.distinct().withColumnRenamed("id", id)
 
 

@@ -60,3 +60,21 @@ def test_clean_documents_that_share_an_id_stay(spark):
     docs = [(id, text) for id in (None, 4) for text in (f"Question: {item}?", "a clean text", "another clean text")]
     clean = without_benchmark(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string"))
     assert sorted((r.doc_id or 0, r.text) for r in clean.collect()) == [(k, t) for k in (0, 4) for t in ("a clean text", "another clean text")]
+
+
+def test_short_items_are_found_word_for_word(spark, odd_docs):
+    # Made-up items of a few words, two of them alike, and documents that hold them, nearly hold them or split them.
+    items = [(1, "Who built the blue tower?"), (2, "who built the blue tower"), (3, "Name seven northern river towns."), (4, "the blue"), (5, None)]
+    docs = [(1, "so: WHO built the blue, tower and who built the blue tower"), (2, "who built the tall blue tower"), (3, "who built the"),
+            (4, "blue tower"), (5, "word " * 300000 + "name seven northern river towns"), (6, None), (None, "Name seven northern river towns")]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = contaminated(table.union(odd_docs.select("doc_id", "text")), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.word) for r in found} == {(1, 1, 1), (1, 2, 1), (5, 3, 300000), (None, 3, 0)} and len(found) == 4
+    assert {r.doc_id for r in without_benchmark(table, benchmark).collect()} == {2, 3, 4, 6}
+
+
+def test_answers_of_short_questions(spark):
+    docs = spark.createDataFrame([(1, "Largest moon? Ganymede, of course"), (2, "the largest moon is Titan")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, "Largest moon?", "Ganymede, of course")], "item_id long, text string, answer string")
+    assert [(r.doc_id, r.item_id) for r in contaminated(docs, benchmark, answer="answer").collect()] == [(1, 7)]
