@@ -1,8 +1,9 @@
-"""Mixtures of normals in several dimensions, in one task and spread over many."""
+"""Clusters of points: mixtures of normals, in one task and spread over many, and nearest centres."""
 
 import numpy as np
 import pytest
 
+from sparkfit.operators import clustering
 from sparkfit.operators.normal_mixture import Components, fit_mixture
 from sparkfit.plans.points import points_mixture_job
 
@@ -46,3 +47,22 @@ def test_job_writes_probabilities_and_survives_points_on_a_line(spark, sf0001, t
         str(folder / "points.parquet"))
     line = points_mixture_job(spark, str(folder)).collect()
     assert len(line) == 3 and all(r.n == 9 and r.weight is None and r.loglik is None and not r.converged for r in line)
+
+
+def test_lloyd_rounds_equal_numpy(spark):
+    rng = np.random.default_rng(3)
+    x = np.concatenate([rng.normal(c, 1.0, (150, 2)) for c in (0, 3, 9)]).round(3)
+    df = spark.createDataFrame([(row.tolist(),) for row in x], "coords array<double>").repartition(5)
+    start = centres = np.array([[0.0, 0.0], [1.0, 1.0], [8.0, 8.0], [500.0, 500.0]])
+    for done in range(1, 31):
+        nearest = ((x[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+        new = np.array([x[nearest == k].mean(axis=0) if (nearest == k).any() else centres[k] for k in range(4)])
+        if np.allclose(new, centres, atol=1e-12):
+            break
+        centres = new
+    found, rounds = clustering.lloyd(df, "coords", start)
+    assert np.allclose(found, centres) and abs(rounds - done) <= 1
+    count, total = clustering.cost(df, "coords", found)
+    assert count == 450 and np.isclose(total, ((x[:, None] - centres) ** 2).sum(axis=2).min(axis=1).sum())
+    assert clustering.cost(df.limit(0), "coords", found) == (0, 0.0)
+    assert np.array_equal(clustering.lloyd(df.limit(0), "coords", start)[0], start)
