@@ -1,21 +1,20 @@
 """Texts scored by a hierarchical Pitman-Yor language model.
 
 Every preceding word is a restaurant in which the next words are seated at
-tables; the end of a text precedes the first word of the next. New tables
-order their word from a restaurant that all of them share, so what one
-preceding word lacks it takes from the others. Gibbs sweeps take out all
-customers of a word in a restaurant and seat them again one by one, and the
-predictive probabilities are averaged over the sweeps.
+tables; the end of a text precedes the first word of the next. Each new table
+orders its word from a restaurant that all of them share, where the orders are
+seated in turn, so what one preceding word lacks it takes from the others.
+Gibbs sweeps take out all customers of a word in a restaurant and seat them
+again one by one, and the predictive probabilities are averaged over the sweeps.
 
 The model is spread over its word pairs. Between the sweeps only the tables of
-each preceding and each next word are added up, and joined to the pairs again.
-Random numbers depend on the pair and the sweep alone, so any task can repeat
-the sweeps so far.
+each word are added up, and the pairs look them up again. Random numbers depend
+on the pair and the sweep alone, so any task can repeat the sweeps so far.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,15 +25,15 @@ from pyspark.sql import functions as F
 
 from sparkfit.llm.text_batches import find_words, mixed, text_blocks
 from sparkfit.llm.tokenizing import HashTable
-from sparkfit.session import work_path
-from sparkfit.sources.sinks import write_table
+from sparkfit.sources.sinks import WorkTables
 from sparkfit.sources.tables import read_table
 
 DISCOUNT, STRENGTH = 0.75, 1.0
 SWEEPS = 4
 END = np.uint64(0x454E44)
-# Word pairs that travel to every task with their scores: the most frequent ones, at most so many.
-HEAD = 1 << 18
+# The most frequent words, and word pairs, travel to every task with what is known of them: at most so many.
+HEAD_WORDS = 1 << 18
+HEAD = 1 << 19
 # Word pairs that a task gathers before passing their counts on.
 GATHERED = 1 << 22
 
@@ -53,14 +52,17 @@ def pair_hashes(previous: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 def count_pairs(texts: DataFrame) -> DataFrame:
-    """How often each word follows each other one: ``previous`` and ``word`` (hashes) and ``n``."""
+    """``previous`` and ``word`` (hashes) of all neighbouring words of (text, training) rows, and ``n``, how often
+    they occur in the training rows."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
+        held: list[tuple[np.ndarray, ...]] = []
         size = 0
         for batch in batches:
-            for _, hashes, previous, _ in tokens_of(batch.column("text")):
-                held.append(np.stack([previous, hashes]))
+            training = batch.column("training").to_numpy(zero_copy_only=False).astype(np.int64)
+            for first, hashes, previous, bounds in tokens_of(batch.column("text")):
+                rows = len(bounds) - 1
+                held.append((previous, hashes, np.repeat(training[first:first + rows], np.diff(bounds))))
                 size += len(hashes)
                 if size >= GATHERED:
                     yield tally(held)
@@ -68,9 +70,10 @@ def count_pairs(texts: DataFrame) -> DataFrame:
         if held:
             yield tally(held)
 
-    def tally(held: list[np.ndarray]) -> pa.RecordBatch:
-        previous, words = np.concatenate(held, axis=1)
-        _, first, counts = np.unique(pair_hashes(previous, words), return_index=True, return_counts=True)
+    def tally(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        previous, words, training = map(np.concatenate, zip(*held))
+        _, first, places = np.unique(pair_hashes(previous, words), return_index=True, return_inverse=True)
+        counts = np.bincount(places, training).astype(np.int64)
         return pa.RecordBatch.from_arrays([pa.array(previous[first].view(np.int64)), pa.array(words[first].view(np.int64)), pa.array(counts)],
                                           ["previous", "word", "n"])
 
@@ -79,118 +82,175 @@ def count_pairs(texts: DataFrame) -> DataFrame:
 
 @dataclass
 class Model:
-    """Customers and tables, after every sweep so far, by preceding word (``before``) and by next word (``after``)."""
+    """What the sweeps so far have left.
+
+    ``words`` has a row for each word: ``facts`` holds its number of uses, which is also how many customers it
+    has as a preceding word, and then, for the start and every sweep, the tables in its restaurant, the tables
+    that order it in all restaurants, and its tables in the shared one. ``totals`` sums up the last two.
+    """
 
-    before: DataFrame
-    after: DataFrame
+    words: DataFrame
+    size: int
     customers: int
-    words: int
-    tables: list[int]
+    totals: list[tuple[int, int]]
+
+    @property
+    def width(self) -> int:
+        return 1 + 3 * len(self.totals)
+
+
+def most_frequent(rows: DataFrame, limit: int) -> DataFrame:
+    """The rows with the largest ``n``: those above the least count that at most ``limit`` rows reach."""
+    least, total = 1 << 62, 0
+    for row in rows.groupBy("n").count().orderBy(F.desc("n")).limit(limit).collect():
+        total += row["count"]
+        if total > limit:
+            break
+        least = row["n"]
+    return rows.where(F.col("n") >= least)
+
+
+Work = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], pa.RecordBatch]
 
-    def with_totals(self, pairs: DataFrame) -> DataFrame:
-        """Add what is known of both words to (previous, word) rows; zeros where a word is new."""
-        none = F.array(*[F.lit(0).cast("long")] * len(self.tables))
-        before = self.before.select(F.col("key").alias("previous"), F.col("n").alias("customers"), F.col("tables").alias("opened"))
-        after = self.after.select(F.col("key").alias("word"), F.col("n").alias("uses"), F.col("tables").alias("ordered"))
-        return pairs.join(before, "previous", "left").join(after, "word", "left").withColumns(
-            {"customers": F.coalesce("customers", F.lit(0)), "uses": F.coalesce("uses", F.lit(0)),
-             "opened": F.coalesce("opened", none), "ordered": F.coalesce("ordered", none)})
 
+def with_words(pairs: DataFrame, model: Model, work: Work, schema: str) -> DataFrame:
+    """Run ``work`` on batches of (previous, word, n) rows with the facts of both words; zeros where a word is new.
+
+    Pairs of two frequent words look them up in the task; the others are joined to the table of words.
+    """
+    width = model.width
+    head = most_frequent(model.words.select("key", "facts", F.col("facts")[0].alias("n")), HEAD_WORDS).select("key", "facts").toArrow().combine_chunks()
+    keys = head["key"].to_numpy().view(np.uint64)
+    known = np.concatenate([c.flatten().to_numpy() for c in head["facts"].chunks] or [np.zeros(0, np.int64)]).reshape(-1, width)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        table = HashTable(len(keys) + 1)
+        table.place(keys, np.arange(1, len(keys) + 1, dtype=np.int32))
+        for batch in batches:
+            yield batch, *(table.find(batch.column(c).to_numpy().view(np.uint64)) for c in ("previous", "word"))
 
-def uniform(pairs: np.ndarray, salt: int) -> np.ndarray:
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, before, after in split(batches):
+            both = (before > 0) & (after > 0)
+            yield work(batch.filter(pa.array(both)), known[before[both] - 1], known[after[both] - 1])
+
+    def far(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, before, after in split(batches):
+            yield batch.filter(pa.array((before == 0) | (after == 0)))
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield work(batch, *(batch.column(c).flatten().to_numpy().reshape(-1, width) for c in ("before", "after")))
+
+    pairs = pairs.select("previous", "word", "n")
+    rest = pairs.mapInArrow(far, "previous long, word long, n long")
+    for column, facts in (("previous", "before"), ("word", "after")):
+        rest = rest.join(model.words.select(F.col("key").alias(column), F.col("facts").alias(facts)), column, "left")
+    none = F.array_repeat(F.lit(0).cast("long"), width)
+    rest = rest.select("previous", "word", "n", *(F.coalesce(c, none).alias(c) for c in ("before", "after")))
+    return pairs.mapInArrow(near, schema).unionByName(rest.mapInArrow(joined, schema))
+
+
+def uniform(keys: np.ndarray, salt: int) -> np.ndarray:
     with np.errstate(over="ignore"):
-        return (mixed(pairs + np.uint64(salt) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(11)) / float(1 << 53)
+        return (mixed(keys + np.uint64(salt) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(11)) / float(1 << 53)
 
 
-def seat(pairs: np.ndarray, customers: np.ndarray, opening: np.ndarray, salt: int) -> np.ndarray:
-    """Tables after seating each pair's customers; ``opening`` is the weight of a new table.
+def seat(keys: np.ndarray, customers: np.ndarray, others: np.ndarray, chance: Callable[[np.ndarray, np.ndarray], np.ndarray], salt: int) -> np.ndarray:
+    """Tables of each word after its customers are seated in a restaurant where other words have ``others`` tables.
 
-    The first sixteen customers sit down one by one, later ones in groups of a
-    sixteenth of those seated, within which the chances hardly change.
+    ``chance(rows, tables)`` is how likely a new table gets the word once so many have ordered it here. The first
+    sixteen customers sit down one by one, later ones in groups of a sixteenth of those seated, within which the
+    chances hardly change.
     """
     tables = np.minimum(customers, 1)
     left = np.flatnonzero(customers > 1)
     seated, step = np.ones(len(left), dtype=np.int64), 0
     while len(left):
         group = np.minimum(np.maximum(seated // 16, 1), customers[left] - seated)
-        chance = opening[left] / (seated - DISCOUNT * tables[left] + opening[left])
-        tables[left] += np.minimum(np.floor(group * chance + uniform(pairs[left], salt * 4096 + step)).astype(np.int64), group)
+        opening = (STRENGTH + DISCOUNT * (others[left] + tables[left])) * chance(left, tables[left])
+        share = opening / (seated - DISCOUNT * tables[left] + opening)
+        tables[left] += np.minimum(np.floor(group * share + uniform(keys[left], salt * 4096 + step)).astype(np.int64), group)
         seated, step = seated + group, step + 1
         going = seated < customers[left]
         left, seated = left[going], seated[going]
     return tables
 
 
-def seat_pairs(batch: pa.RecordBatch, totals: list[int], words: int, sweeps: int) -> tuple[np.ndarray, np.ndarray]:
+def shared_chance(orders: np.ndarray, own: np.ndarray, all_orders: np.ndarray | int, all_own: int, size: int) -> np.ndarray:
+    """Chance of a word in the shared restaurant; new tables there get every known word and one unseen event alike."""
+    return (orders - DISCOUNT * np.minimum(own, orders) + (STRENGTH + DISCOUNT * all_own) / (size + 1)) / (all_orders + STRENGTH)
+
+
+def seat_pairs(batch: pa.RecordBatch, before: np.ndarray, after: np.ndarray, totals: list[tuple[int, int]], size: int, sweeps: int) -> tuple[np.ndarray, np.ndarray]:
     """Tables of the pairs after so many sweeps, and their chances averaged over the sweeps with known totals."""
-    previous, word = (batch.column(c).to_numpy().view(np.uint64) for c in ("previous", "word"))
-    counts, customers = (batch.column(c).to_numpy() for c in ("n", "customers"))
-    opened, ordered = (batch.column(c).flatten().to_numpy().reshape(-1, len(totals)) for c in ("opened", "ordered"))
-    pairs, tables, chances = pair_hashes(previous, word), np.minimum(counts, 1), np.zeros(len(counts))
-    # What the shared restaurant keeps for new tables falls on all known words and one unseen event alike.
-    new = (STRENGTH + DISCOUNT * words) / (words + 1)
+    keys = pair_hashes(*(batch.column(c).to_numpy().view(np.uint64) for c in ("previous", "word")))
+    counts = batch.column("n").to_numpy()
+    tables, chances = np.minimum(counts, 1), np.zeros(len(counts))
     for sweep in range(1, sweeps + 1):
-        elsewhere = ordered[:, sweep - 1] - tables
-        shared = (np.maximum(elsewhere - DISCOUNT, 0) + new) / (totals[sweep - 1] - tables + STRENGTH)
-        tables = seat(pairs, counts, (STRENGTH + DISCOUNT * (opened[:, sweep - 1] - tables)) * shared, sweep)
+        opened, (orders, own), (all_orders, all_own) = before[:, 3 * sweep - 2], after[:, 3 * sweep - 1:3 * sweep + 1].T, totals[sweep - 1]
+        elsewhere, rest = orders - tables, all_orders - tables
+        tables = seat(keys, counts, opened - tables, lambda rows, here: shared_chance(elsewhere[rows] + here, own[rows], rest[rows] + here, all_own, size), sweep)
         if sweep < len(totals):
-            shared = (np.maximum(ordered[:, sweep] - DISCOUNT, 0) + new) / (totals[sweep] + STRENGTH)
-            chances += (counts - DISCOUNT * tables + (STRENGTH + DISCOUNT * opened[:, sweep]) * shared) / (customers + STRENGTH)
+            opened, (orders, own) = before[:, 3 * sweep + 1], after[:, 3 * sweep + 2:3 * sweep + 4].T
+            new = (STRENGTH + DISCOUNT * opened) * shared_chance(orders, own, *totals[sweep], size)
+            chances += (counts - DISCOUNT * tables + new) / (before[:, 0] + STRENGTH)
     return tables, chances / max(len(totals) - 1, 1)
 
 
-def fit_model(pairs: DataFrame, sweeps: int = SWEEPS) -> Model:
-    """Run the sweeps over all pairs; each passes on the tables of every preceding and every next word."""
-    spark = pairs.sparkSession
-    store = lambda rows: write_table(rows, work_path(spark, "language_model"))
+def fit_model(pairs: DataFrame, work: WorkTables, sweeps: int = SWEEPS) -> Model:
+    """Run the sweeps over all pairs of the training rows; each passes on the tables of every word."""
+    seen = pairs.where("n > 0")
+    sides = seen.select("n", F.explode(F.array(F.struct(F.col("previous").alias("key"), F.lit(0).alias("after")),
+                                               F.struct(F.col("word").alias("key"), F.lit(1).alias("after")))).alias("side")).select("n", "side.*")
+    count = lambda after, also=F.lit(True): F.count_if((F.col("after") == after) & also)
     # A pair that was seen once has one table in every sweep.
-    before, after = (store(pairs.groupBy(F.col(c).alias("key")).agg(F.sum("n").alias("n"), F.count_if(F.col("n") == 1).alias("single"),
-                                                                 F.array(F.count("*")).alias("tables"))) for c in ("previous", "word"))
-    customers, words, tables = after.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum(F.col("tables")[0]), F.lit(0))).first()
-    model = Model(before, after, customers, words, [tables])
+    words = work.write(sides.groupBy("key").agg(
+        count(0, F.col("n") == 1).alias("single_before"), count(1, F.col("n") == 1).alias("single_after"),
+        F.array(F.sum(F.col("n") * F.col("after")), count(0), count(1), F.lit(1).cast("long")).alias("facts")))
+    size, customers, orders = words.agg(F.count("*"), *(F.coalesce(F.sum(F.col("facts")[k]), F.lit(0)) for k in (0, 2))).first()
+    model = Model(words, size, customers, [(orders, size)])
+    repeated = work.write(pairs.where("n > 1"))
     for sweep in range(1, sweeps + 1):
+        totals = [*model.totals]
+
+        def add_up(batch: pa.RecordBatch, before: np.ndarray, after: np.ndarray, totals: list = totals, sweep: int = sweep) -> pa.RecordBatch:
+            tables = seat_pairs(batch, before, after, totals, size, sweep)[0]
+            none = np.zeros(len(tables), dtype=np.int64)
+            keys = np.concatenate([batch.column(c).to_numpy() for c in ("previous", "word")])
+            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.r_[tables, none]), pa.array(np.r_[none, tables])], ["key", "opened", "orders"])
 
-        def add_up(batches: Iterator[pa.RecordBatch], totals: list[int] = [*model.tables], sweep: int = sweep) -> Iterator[pa.RecordBatch]:
+        def seat_orders(batches: Iterator[pa.RecordBatch], all_own: int = totals[-1][1], sweep: int = sweep) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                tables = seat_pairs(batch, totals, words, sweep)[0]
-                for after, column in enumerate(("previous", "word")):
-                    yield pa.RecordBatch.from_arrays([pa.array([bool(after)] * len(tables), pa.bool_()), batch.column(column), pa.array(tables)],
-                                                     ["after", "key", "seated"])
-
-        repeated = model.with_totals(pairs.where("n > 1")).select("previous", "word", "n", "customers", "opened", "ordered")
-        sums = store(repeated.mapInArrow(add_up, "after boolean, key long, seated long").groupBy("after", "key").agg(F.sum("seated").alias("seated")))
-        grown = F.array_append("tables", F.col("single") + F.coalesce("seated", F.lit(0)))
-        model.before, model.after = (store(side.join(sums.where(F.col("after") == after).drop("after"), "key", "left").select("key", "n", "single", grown.alias("tables")))
-                                     for side, after in ((model.before, False), (model.after, True)))
-        model.tables.append(model.after.agg(F.coalesce(F.sum(F.col("tables")[sweep]), F.lit(0))).first()[0])
+                keys, orders, own = (batch.column(c).to_numpy() for c in ("key", "orders", "own"))
+                own = seat(keys.view(np.uint64), orders, all_own - own, lambda rows, here: 1 / (size + 1), sweep)
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("key", "single_before", "single_after", "facts", "opened", "orders")), pa.array(own)],
+                                                 ["key", "single_before", "single_after", "facts", "opened", "orders", "own"])
+
+        sums = with_words(repeated, model, add_up, "key long, opened long, orders long").groupBy("key").agg(F.sum("opened").alias("opened"), F.sum("orders").alias("orders"))
+        plus = lambda single, more: (F.col(single) + F.coalesce(more, F.lit(0))).alias(more)
+        grown = model.words.join(sums, "key", "left").select("key", "single_before", "single_after", "facts", plus("single_before", "opened"),
+                                                             plus("single_after", "orders"), F.element_at("facts", -1).alias("own"))
+        grown = grown.mapInArrow(seat_orders, "key long, single_before long, single_after long, facts array<long>, opened long, orders long, own long")
+        before, model.words = model.words, work.write(grown.select("key", "single_before", "single_after", F.concat("facts", F.array("opened", "orders", "own")).alias("facts")))
+        work.remove(before)
+        model.totals.append(tuple(model.words.agg(*(F.coalesce(F.sum(F.element_at("facts", k)), F.lit(0)) for k in (-2, -1))).first()))
+    work.remove(repeated)
     return model
 
 
-def score_pairs(pairs: DataFrame, model: Model, keep: list[str]) -> DataFrame:
-    """The columns ``keep`` of (previous, word, n) rows with ``uses`` of the word in training, and logarithms (base 10)
-    of its add-one chance, ``base``, and of its chance after the preceding word, ``score``."""
-    totals, words, size = model.tables, model.words, model.customers + model.words + 1
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chances = seat_pairs(batch, totals, words, len(totals) - 1)[1]
-            uses = batch.column("uses")
-            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in keep], uses, pa.array(np.log10((uses.to_numpy() + 1) / size)),
-                                              pa.array(np.log10(np.clip(chances, 1e-300, 1)))], [*keep, "uses", "base", "score"])
-
-    return model.with_totals(pairs).mapInArrow(score, ", ".join(f"{c} long" for c in [*keep, "uses"]) + ", base double, score double")
+def score_pairs(pairs: DataFrame, model: Model) -> DataFrame:
+    """For (previous, word, n) rows: ``pair``, a hash of both words, ``n``, ``uses`` of the word in training and
+    ``score``, the logarithm (base 10) of its chance after the preceding word."""
+    totals, size = model.totals, model.size
 
+    def score(batch: pa.RecordBatch, before: np.ndarray, after: np.ndarray) -> pa.RecordBatch:
+        chances = seat_pairs(batch, before, after, totals, size, len(totals) - 1)[1]
+        keys = pair_hashes(*(batch.column(c).to_numpy().view(np.uint64) for c in ("previous", "word")))
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch.column("n"), pa.array(np.ascontiguousarray(after[:, 0])),
+                                           pa.array(np.log10(chances).astype(np.float32))], ["pair", "n", "uses", "score"])
 
-def frequent_pairs(scored: DataFrame) -> pa.Table:
-    """The pairs above the least count that at most HEAD pairs reach."""
-    sizes = scored.groupBy("n").count().orderBy(F.desc("n")).limit(HEAD).collect()
-    least, total = 1 << 62, 0
-    for row in sizes:
-        total += row["count"]
-        if total > HEAD:
-            break
-        least = row["n"]
-    return scored.where(F.col("n") >= least).select("previous", "word", "base", "score").toArrow()
+    return with_words(pairs, model, score, "pair long, n long, uses long, score float")
 
 
 def score_texts(docs: DataFrame, training: Column, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -199,52 +259,48 @@ def score_texts(docs: DataFrame, training: Column, id: str = "doc_id", text: str
     Returns ``id``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (add-one unigram model) and ``score``
     (this model), both log10 probabilities of the whole text. All unseen words
-    count as one event. Null and empty texts consist of their end alone; rows
-    that repeat an id are texts of their own. Without training rows every
-    token is unseen.
+    count as one event. Null and empty texts consist of their end alone; very
+    long ones are read whole, in blocks; rows that repeat an id are texts of
+    their own. Without training rows every token is unseen.
     """
-    spark = docs.sparkSession
-    rows = docs.select(F.col(id).alias("id"), F.col(text).cast("string").alias("text"), training.alias("training"))
-    counted = write_table(count_pairs(rows.where("training").select("text")), work_path(spark, "language_model"))
-    model = fit_model(counted)
-    scored = write_table(score_pairs(counted, model, ["previous", "word", "n"]), work_path(spark, "language_model"))
-    head = frequent_pairs(scored)
-    keys = pair_hashes(*(head[c].to_numpy().view(np.uint64) for c in ("previous", "word")))
-    values = np.column_stack([head[c].to_numpy() for c in ("base", "score")])
+    work = WorkTables(docs.sparkSession, "language_model")
+    rows = docs.select(F.col(id).alias("id"), F.col(text).cast("string").alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
+    counted = work.write(count_pairs(rows.select("text", "training")))
+    model = fit_model(counted, work)
+    scored = work.write(score_pairs(counted, model))
+    work.remove(counted, model.words)
+    head = most_frequent(scored, HEAD).toArrow()
+    keys, tokens = head["pair"].to_numpy().view(np.uint64), model.customers + model.size + 1
+    uses, scores = (np.append(0, head[c].to_numpy()) for c in ("uses", "score"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row for each text, with the sums over its frequent pairs, and one for each of its other pairs."""
         table = HashTable(len(keys) + 1)
         table.place(keys, np.arange(1, len(keys) + 1, dtype=np.int32))
-        known = np.vstack([np.zeros((1, 2)), values])
+        base = np.append(0, np.log10((uses[1:] + 1) / tokens))
         row = TaskContext.get().partitionId() << 36
         for batch in batches:
             for first, hashes, previous, bounds in tokens_of(batch.column("text")):
-                entries = table.find(pair_hashes(previous, hashes))
-                sums = [np.add.reduceat(v, bounds[:-1]) for v in ((entries > 0).astype(np.int64), known[entries, 0], known[entries, 1])]
-                rare = np.flatnonzero(entries == 0)
-                cuts = np.searchsorted(rare, bounds).astype(np.int32)
-                lists = [pa.ListArray.from_arrays(cuts, pa.array(v[rare].view(np.int64))) for v in (previous, hashes)]
-                size = len(bounds) - 1
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(first, size), pa.array(np.arange(row, row + size)), pa.array(np.diff(bounds)), *map(pa.array, sums), *lists],
-                    ["id", "row", "n_tokens", "n_known", "base", "score", "previous", "words"])
+                size, pairs = len(bounds) - 1, pair_hashes(previous, hashes)
+                entries, numbers = table.find(pairs), np.arange(row, row + len(bounds) - 1)
+                sums = [np.add.reduceat(v[entries], bounds[:-1]) for v in ((uses > 0).astype(np.int64), base, scores.astype(np.float64))]
+                # The hash of a pair is odd, so an even number in its place matches none.
+                yield pa.RecordBatch.from_arrays([pa.array(numbers), pa.array(numbers * 2), batch.column("id").slice(first, size), pa.array(np.diff(bounds)), *map(pa.array, sums)], names)
+                rare = entries == 0
+                count = int(rare.sum())
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(numbers, np.diff(bounds))[rare]), pa.array(pairs[rare].view(np.int64)), pa.nulls(count, batch.column("id").type),
+                                                  *(pa.nulls(count, kind) for kind in (pa.int64(), pa.int64(), pa.float64(), pa.float64()))], names)
                 row += size
 
+    names = ["row", "pair", "id", "n_tokens", "n_known", "base_score", "score"]
     kind = rows.schema["id"].dataType.simpleString()
-    found = rows.select("id", "text").mapInArrow(score, f"id {kind}, row long, n_tokens long, n_known long, base double, score double, "
-                                                        "previous array<long>, words array<long>")
-    found = write_table(found, work_path(spark, "language_model"))
-    rare = found.select("row", F.explode(F.arrays_zip("previous", "words")).alias("token"))
-    rare = rare.select("row", "token.previous", F.col("token.words").alias("word"))
-    seen = rare.join(scored.drop("n"), ["previous", "word"])
-    unseen = rare.join(scored.select("previous", "word"), ["previous", "word"], "left_anti").withColumn("n", F.lit(0).cast("long"))
-    parts = seen.select("row", "uses", "base", "score").unionByName(score_pairs(unseen, model, ["row"]))
-    sums = parts.groupBy("row").agg(F.count_if(F.col("uses") > 0).alias("rare_known"), F.sum("base").alias("rare_base"), F.sum("score").alias("rare_score"))
-    whole = found.drop("previous", "words").join(sums, "row", "left")
-    plus = lambda one, other: F.col(one) + F.coalesce(other, F.lit(0))
-    return whole.select(F.col("id").alias(id), "n_tokens", plus("n_known", "rare_known").alias("n_known"),
-                        F.lit(model.customers).cast("long").alias("train_tokens"),
-                        plus("base", "rare_base").alias("base_score"), plus("score", "rare_score").alias("score"))
+    found = rows.select("id", "text").mapInArrow(score, f"row long, pair long, id {kind}, n_tokens long, n_known long, base_score double, score double")
+    found = found.join(scored.select("pair", "uses", F.col("score").alias("rare")), "pair", "left")
+    either = lambda column, rare: F.sum(F.coalesce(column, rare)).alias(column)
+    sums = found.groupBy("row").agg(F.first("id", ignorenulls=True).alias("id"), F.sum("n_tokens").alias("n_tokens"),
+                                    either("n_known", (F.col("uses") > 0).cast("long")), either("base_score", F.log10((F.col("uses") + 1) / F.lit(tokens))),
+                                    either("score", F.col("rare").cast("double")))
+    return sums.select(F.col("id").alias(id), "n_tokens", "n_known", F.lit(model.customers).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def held_out(id: Column) -> Column:

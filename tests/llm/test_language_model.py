@@ -9,7 +9,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from sparkfit.llm import language_model
-from sparkfit.llm.language_model import count_pairs, fit_model, score_pairs, score_texts
+from sparkfit.llm.language_model import count_pairs, fit_model, pair_hashes, score_pairs, score_texts
+from sparkfit.sources.sinks import WorkTables
 
 
 def tokens(text):
@@ -19,6 +20,7 @@ def tokens(text):
 
 def test_scores_equal_plain_counts_and_beat_them(spark, odd_docs, monkeypatch):
     monkeypatch.setattr(language_model, "HEAD", 50)
+    monkeypatch.setattr(language_model, "HEAD_WORDS", 20)
     rng = random.Random(6)
     words = [f"w{k}" for k in range(2000)]
     odds = [1 / (k + 1) for k in range(2000)]
@@ -43,15 +45,18 @@ def test_scores_equal_plain_counts_and_beat_them(spark, odd_docs, monkeypatch):
     assert {r.n_known for r in score_texts(docs.limit(5), F.lit(False)).collect()} == {0}
 
 
-def test_chances_of_all_words_add_up_to_one(spark):
-    docs = spark.createDataFrame([("a b, a c. b a a",), ("a d. e, f a b",), (None,)], "text string")
+def test_chances_of_all_words_add_up_to_one(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "HEAD_WORDS", 3)
+    docs = spark.createDataFrame([("a b, a c. b a a a b a b", True), ("a d. e, f a b", True), (None, True), ("a g", False)], "text string, training boolean")
     counted = count_pairs(docs).cache()
-    model = fit_model(counted, sweeps=2)
-    unknown = spark.createDataFrame([(12,)], "key long")
-    every = model.before.select(F.col("key").alias("previous")).union(unknown).crossJoin(model.after.select(F.col("key").alias("word")).union(unknown))
-    every = every.join(counted, ["previous", "word"], "left").fillna(0, ["n"])
-    sums = score_pairs(every, model, ["previous"]).groupBy("previous").agg(F.sum(F.pow(F.lit(10.0), "score")).alias("sum")).collect()
-    assert len(sums) == model.before.count() + 1 and np.allclose([r["sum"] for r in sums], 1)
+    model = fit_model(counted, WorkTables(spark, "test"), sweeps=2)
+    keys = [r["key"] for r in model.words.collect()] + [13]
+    counts = {(r["previous"], r["word"]): r["n"] for r in counted.collect()}
+    every = [(p, w, counts.get((p, w), 0)) for p in keys for w in keys]
+    scores = {r["pair"]: r["score"] for r in score_pairs(spark.createDataFrame(every, "previous long, word long, n long"), model).collect()}
+    previous, words, _ = np.array(every).T.copy().view(np.uint64)
+    sums = np.add.reduceat([10 ** scores[k] for k in pair_hashes(previous, words).view(np.int64).tolist()], np.arange(0, len(every), len(keys)))
+    assert len(keys) > 6 and np.allclose(sums, 1, atol=1e-5)
 
 
 def test_the_preceding_word_counts(spark):
