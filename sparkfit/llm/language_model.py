@@ -16,10 +16,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +35,8 @@ END = np.uint64(0x454E44)
 # The most frequent words, and word pairs, travel to every task with what is known of them: at most so many.
 HEAD_WORDS = 1 << 18
 HEAD = 1 << 19
+# Pairs are counted and looked up in so many turns, whose shuffle files are freed in between.
+TURNS = 2
 # Word pairs that a task gathers before passing their counts on.
 GATHERED = 1 << 22
 
@@ -51,9 +54,14 @@ def pair_hashes(previous: np.ndarray, words: np.ndarray) -> np.ndarray:
         return mixed(previous * np.uint64(0x9E3779B97F4A7C15) + words) | np.uint64(1)
 
 
-def count_pairs(texts: DataFrame) -> DataFrame:
-    """``previous`` and ``word`` (hashes) of all neighbouring words of (text, training) rows, and ``n``, how often
-    they occur in the training rows."""
+def turn_of(pairs: np.ndarray) -> np.ndarray:
+    """Which of the TURNS each pair belongs to."""
+    return (pairs >> np.uint64(40)) % np.uint64(TURNS)
+
+
+def count_pairs(texts: DataFrame, turn: int) -> DataFrame:
+    """``previous`` and ``word`` (hashes) of the neighbouring words of (text, training) rows that belong to the turn,
+    and ``n``, how often they occur in the training rows."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
@@ -62,8 +70,9 @@ def count_pairs(texts: DataFrame) -> DataFrame:
             training = batch.column("training").to_numpy(zero_copy_only=False).astype(np.int64)
             for first, hashes, previous, bounds in tokens_of(batch.column("text")):
                 rows = len(bounds) - 1
-                held.append((previous, hashes, np.repeat(training[first:first + rows], np.diff(bounds))))
-                size += len(hashes)
+                due = turn_of(pair_hashes(previous, hashes)) == turn
+                held.append((previous[due], hashes[due], np.repeat(training[first:first + rows], np.diff(bounds))[due]))
+                size += len(held[-1][0])
                 if size >= GATHERED:
                     yield tally(held)
                     held, size = [], 0
@@ -113,42 +122,53 @@ def most_frequent(rows: DataFrame, limit: int) -> DataFrame:
 Work = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], pa.RecordBatch]
 
 
-def with_words(pairs: DataFrame, model: Model, work: Work, schema: str) -> DataFrame:
+def frequent_words(model: Model) -> Broadcast:
+    """Hashes and facts of the most frequent words; the facts of row 0 stand for an unknown word."""
+    head = most_frequent(model.words.select("key", "facts", F.col("facts")[0].alias("n")), HEAD_WORDS).select("key", "facts").toArrow()
+    facts = np.concatenate([np.zeros(model.width, np.int64), *(c.flatten().to_numpy() for c in head["facts"].chunks)])
+    return model.words.sparkSession.sparkContext.broadcast((head["key"].to_numpy().view(np.uint64), facts.reshape(-1, model.width)))
+
+
+def with_words(pairs: DataFrame, model: Model, head: Broadcast, work: Work, schema: str, least_uses: int = 0) -> tuple[DataFrame, DataFrame]:
     """Run ``work`` on batches of (previous, word, n) rows with the facts of both words; zeros where a word is new.
 
-    Pairs of two frequent words look them up in the task; the others are joined to the table of words.
+    Returns the results of pairs with a rare word and those of the others. Tasks know the facts of frequent words;
+    rare ones are joined to the table of words, of which those with fewer than ``least_uses`` can be left out.
     """
     width = model.width
-    head = most_frequent(model.words.select("key", "facts", F.col("facts")[0].alias("n")), HEAD_WORDS).select("key", "facts").toArrow().combine_chunks()
-    keys = head["key"].to_numpy().view(np.uint64)
-    known = np.concatenate([c.flatten().to_numpy() for c in head["facts"].chunks] or [np.zeros(0, np.int64)]).reshape(-1, width)
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        keys = head.value[0]
         table = HashTable(len(keys) + 1)
         table.place(keys, np.arange(1, len(keys) + 1, dtype=np.int32))
         for batch in batches:
             yield batch, *(table.find(batch.column(c).to_numpy().view(np.uint64)) for c in ("previous", "word"))
 
-    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, before, after in split(batches):
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, before, after in entries(batches):
             both = (before > 0) & (after > 0)
-            yield work(batch.filter(pa.array(both)), known[before[both] - 1], known[after[both] - 1])
+            yield work(batch.filter(pa.array(both)), head.value[1][before[both]], head.value[1][after[both]])
 
-    def far(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, before, after in split(batches):
-            yield batch.filter(pa.array((before == 0) | (after == 0)))
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, before, after in entries(batches):
+            marked = pa.RecordBatch.from_arrays([*batch.columns, pa.array(before == 0), pa.array(after == 0)], ["previous", "word", "n", "rare_previous", "rare_word"])
+            yield marked.filter(pa.array((before == 0) | (after == 0)))
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield work(batch, *(batch.column(c).flatten().to_numpy().reshape(-1, width) for c in ("before", "after")))
+        for batch, *places in entries(batches):
+            facts = [head.value[1][place] for place in places]
+            for rows, column in zip(facts, ("before", "after")):
+                rows[batch.column(column).is_valid().to_numpy(zero_copy_only=False)] = batch.column(column).flatten().to_numpy().reshape(-1, width)
+            yield work(batch, *facts)
 
     pairs = pairs.select("previous", "word", "n")
-    rest = pairs.mapInArrow(far, "previous long, word long, n long")
+    rest = pairs.mapInArrow(rare, "previous long, word long, n long, rare_previous boolean, rare_word boolean")
+    words = model.words.where(F.col("facts")[0] >= least_uses)
     for column, facts in (("previous", "before"), ("word", "after")):
-        rest = rest.join(model.words.select(F.col("key").alias(column), F.col("facts").alias(facts)), column, "left")
-    none = F.array_repeat(F.lit(0).cast("long"), width)
-    rest = rest.select("previous", "word", "n", *(F.coalesce(c, none).alias(c) for c in ("before", "after")))
-    return pairs.mapInArrow(near, schema).unionByName(rest.mapInArrow(joined, schema))
+        # Hashes of words are odd: pairs that need no facts get even keys, which match nothing and spread evenly.
+        key = F.when(F.col(f"rare_{column}"), F.col(column)).otherwise(F.shiftleft(F.xxhash64("previous", "word"), 1))
+        rest = rest.join(words.select(F.col("key").alias(f"{facts}_key"), F.col("facts").alias(facts)), key == F.col(f"{facts}_key"), "left").drop(f"{facts}_key")
+    return rest.select("previous", "word", "n", "before", "after").mapInArrow(joined, schema), pairs.mapInArrow(frequent, schema)
 
 
 def uniform(keys: np.ndarray, salt: int) -> np.ndarray:
@@ -227,21 +247,24 @@ def fit_model(pairs: DataFrame, work: WorkTables, sweeps: int = SWEEPS) -> Model
                 yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("key", "single_before", "single_after", "facts", "opened", "orders")), pa.array(own)],
                                                  ["key", "single_before", "single_after", "facts", "opened", "orders", "own"])
 
-        sums = with_words(repeated, model, add_up, "key long, opened long, orders long").groupBy("key").agg(F.sum("opened").alias("opened"), F.sum("orders").alias("orders"))
+        head = frequent_words(model)
+        rare, frequent = with_words(repeated, model, head, add_up, "key long, opened long, orders long", least_uses=2)
+        sums = rare.union(frequent).groupBy("key").agg(F.sum("opened").alias("opened"), F.sum("orders").alias("orders"))
         plus = lambda single, more: (F.col(single) + F.coalesce(more, F.lit(0))).alias(more)
         grown = model.words.join(sums, "key", "left").select("key", "single_before", "single_after", "facts", plus("single_before", "opened"),
                                                              plus("single_after", "orders"), F.element_at("facts", -1).alias("own"))
         grown = grown.mapInArrow(seat_orders, "key long, single_before long, single_after long, facts array<long>, opened long, orders long, own long")
         before, model.words = model.words, work.write(grown.select("key", "single_before", "single_after", F.concat("facts", F.array("opened", "orders", "own")).alias("facts")))
         work.remove(before)
+        head.destroy()
         model.totals.append(tuple(model.words.agg(*(F.coalesce(F.sum(F.element_at("facts", k)), F.lit(0)) for k in (-2, -1))).first()))
     work.remove(repeated)
     return model
 
 
-def score_pairs(pairs: DataFrame, model: Model) -> DataFrame:
+def score_pairs(pairs: DataFrame, model: Model, head: Broadcast) -> tuple[DataFrame, DataFrame]:
     """For (previous, word, n) rows: ``pair``, a hash of both words, ``n``, ``uses`` of the word in training and
-    ``score``, the logarithm (base 10) of its chance after the preceding word."""
+    ``score``, the logarithm (base 10) of its chance after the preceding word. Pairs with a rare word come first."""
     totals, size = model.totals, model.size
 
     def score(batch: pa.RecordBatch, before: np.ndarray, after: np.ndarray) -> pa.RecordBatch:
@@ -250,7 +273,7 @@ def score_pairs(pairs: DataFrame, model: Model) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch.column("n"), pa.array(np.ascontiguousarray(after[:, 0])),
                                            pa.array(np.log10(chances).astype(np.float32))], ["pair", "n", "uses", "score"])
 
-    return with_words(pairs, model, score, "pair long, n long, uses long, score float")
+    return with_words(pairs, model, head, score, "pair long, n long, uses long, score float")
 
 
 def score_texts(docs: DataFrame, training: Column, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -265,16 +288,20 @@ def score_texts(docs: DataFrame, training: Column, id: str = "doc_id", text: str
     """
     work = WorkTables(docs.sparkSession, "language_model")
     rows = docs.select(F.col(id).alias("id"), F.col(text).cast("string").alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    counted = work.write(count_pairs(rows.select("text", "training")))
+    counts = [work.write(count_pairs(rows.select("text", "training"), turn)) for turn in range(TURNS)]
+    counted = reduce(DataFrame.union, counts)
     model = fit_model(counted, work)
-    scored = work.write(score_pairs(counted, model))
-    work.remove(counted, model.words)
+    words = frequent_words(model)
+    rare, frequent = map(work.write, score_pairs(counted, model, words))
+    words.destroy()
+    work.remove(*counts, model.words)
+    scored = rare.union(frequent)
     head = most_frequent(scored, HEAD).toArrow()
     keys, tokens = head["pair"].to_numpy().view(np.uint64), model.customers + model.size + 1
     uses, scores = (np.append(0, head[c].to_numpy()) for c in ("uses", "score"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row for each text, with the sums over its frequent pairs, and one for each of its other pairs."""
+        """Sums over the frequent pairs of each text, and its other pairs by turn."""
         table = HashTable(len(keys) + 1)
         table.place(keys, np.arange(1, len(keys) + 1, dtype=np.int32))
         base = np.append(0, np.log10((uses[1:] + 1) / tokens))
@@ -282,25 +309,28 @@ def score_texts(docs: DataFrame, training: Column, id: str = "doc_id", text: str
         for batch in batches:
             for first, hashes, previous, bounds in tokens_of(batch.column("text")):
                 size, pairs = len(bounds) - 1, pair_hashes(previous, hashes)
-                entries, numbers = table.find(pairs), np.arange(row, row + len(bounds) - 1)
+                entries, turns = table.find(pairs), turn_of(pairs)
                 sums = [np.add.reduceat(v[entries], bounds[:-1]) for v in ((uses > 0).astype(np.int64), base, scores.astype(np.float64))]
-                # The hash of a pair is odd, so an even number in its place matches none.
-                yield pa.RecordBatch.from_arrays([pa.array(numbers), pa.array(numbers * 2), batch.column("id").slice(first, size), pa.array(np.diff(bounds)), *map(pa.array, sums)], names)
-                rare = entries == 0
-                count = int(rare.sum())
-                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(numbers, np.diff(bounds))[rare]), pa.array(pairs[rare].view(np.int64)), pa.nulls(count, batch.column("id").type),
-                                                  *(pa.nulls(count, kind) for kind in (pa.int64(), pa.int64(), pa.float64(), pa.float64()))], names)
+                left = [np.flatnonzero((entries == 0) & (turns == turn)) for turn in range(TURNS)]
+                lists = [pa.ListArray.from_arrays(np.searchsorted(rest, bounds).astype(np.int32), pa.array(pairs[rest].view(np.int64))) for rest in left]
+                yield pa.RecordBatch.from_arrays([batch.column("id").slice(first, size), pa.array(np.arange(row, row + size)), pa.array(np.diff(bounds)), *map(pa.array, sums), *lists],
+                                                 ["id", "row", "n_tokens", "n_known", "base_score", "score", *left_over])
                 row += size
 
-    names = ["row", "pair", "id", "n_tokens", "n_known", "base_score", "score"]
+    left_over = [f"pairs_{turn}" for turn in range(TURNS)]
     kind = rows.schema["id"].dataType.simpleString()
-    found = rows.select("id", "text").mapInArrow(score, f"row long, pair long, id {kind}, n_tokens long, n_known long, base_score double, score double")
-    found = found.join(scored.select("pair", "uses", F.col("score").alias("rare")), "pair", "left")
-    either = lambda column, rare: F.sum(F.coalesce(column, rare)).alias(column)
-    sums = found.groupBy("row").agg(F.first("id", ignorenulls=True).alias("id"), F.sum("n_tokens").alias("n_tokens"),
-                                    either("n_known", (F.col("uses") > 0).cast("long")), either("base_score", F.log10((F.col("uses") + 1) / F.lit(tokens))),
-                                    either("score", F.col("rare").cast("double")))
-    return sums.select(F.col("id").alias(id), "n_tokens", "n_known", F.lit(model.customers).cast("long").alias("train_tokens"), "base_score", "score")
+    found = work.write(rows.select("id", "text").mapInArrow(score, f"id {kind}, row long, n_tokens long, n_known long, base_score double, score double, "
+                                                            + ", ".join(f"{c} array<long>" for c in left_over)))
+    sums = [F.count_if(F.col("uses") > 0).alias("n_known"), F.sum(F.log10((F.col("uses") + 1) / F.lit(tokens))).alias("base_score"), F.sum(F.col("score").cast("double")).alias("score")]
+    # The turn of a pair from its hash, as in turn_of.
+    due = lambda turn: F.shiftrightunsigned("pair", 40) % TURNS == turn
+    parts = [work.write(found.select("row", F.explode(column).alias("pair")).join(scored.where(due(turn)), "pair").groupBy("row").agg(*sums))
+             for turn, column in enumerate(left_over)]
+    work.remove(rare, frequent)
+    measures = ["n_known", "base_score", "score"]
+    more = reduce(DataFrame.union, parts).groupBy("row").agg(*(F.sum(c).alias(f"more_{c}") for c in measures))
+    whole = found.drop(*left_over).join(more, "row", "left").withColumns({c: F.col(c) + F.coalesce(f"more_{c}", F.lit(0)) for c in measures})
+    return whole.select(F.col("id").alias(id), "n_tokens", "n_known", F.lit(model.customers).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def held_out(id: Column) -> Column:

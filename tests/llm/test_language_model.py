@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from sparkfit.llm import language_model
-from sparkfit.llm.language_model import count_pairs, fit_model, pair_hashes, score_pairs, score_texts
+from sparkfit.llm.language_model import count_pairs, fit_model, frequent_words, pair_hashes, score_pairs, score_texts
 from sparkfit.sources.sinks import WorkTables
 
 
@@ -48,12 +48,14 @@ def test_scores_equal_plain_counts_and_beat_them(spark, odd_docs, monkeypatch):
 def test_chances_of_all_words_add_up_to_one(spark, monkeypatch):
     monkeypatch.setattr(language_model, "HEAD_WORDS", 3)
     docs = spark.createDataFrame([("a b, a c. b a a a b a b", True), ("a d. e, f a b", True), (None, True), ("a g", False)], "text string, training boolean")
-    counted = count_pairs(docs).cache()
+    counted = count_pairs(docs, 0).union(count_pairs(docs, 1)).cache()
     model = fit_model(counted, WorkTables(spark, "test"), sweeps=2)
     keys = [r["key"] for r in model.words.collect()] + [13]
     counts = {(r["previous"], r["word"]): r["n"] for r in counted.collect()}
     every = [(p, w, counts.get((p, w), 0)) for p in keys for w in keys]
-    scores = {r["pair"]: r["score"] for r in score_pairs(spark.createDataFrame(every, "previous long, word long, n long"), model).collect()}
+    parts = score_pairs(spark.createDataFrame(every, "previous long, word long, n long"), model, frequent_words(model))
+    scores = {r["pair"]: r["score"] for part in parts for r in part.collect()}
+    assert len(scores) == len(every)
     previous, words, _ = np.array(every).T.copy().view(np.uint64)
     sums = np.add.reduceat([10 ** scores[k] for k in pair_hashes(previous, words).view(np.int64).tolist()], np.arange(0, len(every), len(keys)))
     assert len(keys) > 6 and np.allclose(sums, 1, atol=1e-5)
