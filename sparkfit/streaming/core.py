@@ -1,6 +1,8 @@
 """Building blocks for the streaming jobs.
 
-Sources are file streams with declared schemas, read in file order. Sinks
+Sources are file streams with declared schemas, read in file order. A run
+takes all files that have arrived as one batch: every batch looks up its keys
+among those stored before, so its cost must not be paid once per file. Sinks
 are ``foreachBatch`` functions that are idempotent per batch id: batch K
 writes only its own folder ``batch=K`` (overwriting it), and checks for
 already-stored keys only against batches before K. If the job stops after
@@ -16,23 +18,24 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparkfit.sources.tables import SCHEMAS, table_path
 
 
-def file_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """A table read as a stream, one file per micro-batch, with its declared schema.
+def file_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A table read as a stream with its declared schema, all waiting files or ``files_per_trigger`` per micro-batch.
 
     The source watches the table folder and picks up the table's files by
     name (a table may be one file or a folder of parts).
     """
     path = table_path(folder, name)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if _is_dir(spark, path):
-        reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
         return reader.parquet(path)
-    reader = (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
-              .option("pathGlobFilter", path.rsplit("/", 1)[1]))
-    return reader.parquet(folder)
+    return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(folder)
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -82,15 +85,15 @@ def stored_before(spark: SparkSession, root: str, batch_id: int, schema) -> Data
     return stored.where(F.col("batch") < F.lit(batch_id)).drop("batch")
 
 
-def append_new_keys(batch: DataFrame, batch_id: int, root: str, key: str) -> None:
-    """Append the batch's rows whose ``key`` is not stored yet, once per key."""
+def append_new_keys(batch: DataFrame, batch_id: int, root: str, *keys: str) -> None:
+    """Append the batch's rows whose ``keys`` are not stored yet, once per key; NULL equals NULL."""
     spark = batch.sparkSession
-    fresh = batch.dropDuplicates([key])
-    from pyspark.sql import types as T
-    schema = T.StructType(list(batch.schema.fields) + [T.StructField("batch", T.LongType())])
+    fresh = batch.dropDuplicates(list(keys))
+    schema = T.StructType([*batch.schema.fields, T.StructField("batch", T.LongType())])
     earlier = stored_before(spark, root, batch_id, schema)
     if earlier is not None:
-        fresh = fresh.join(earlier.select(key), key, "left_anti")
+        stored = earlier.select(*[F.col(k).alias(f"_{k}") for k in keys])
+        fresh = fresh.join(stored, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left_anti")
     fresh.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
 
 
@@ -109,7 +112,6 @@ def latest_state(spark: SparkSession, root: str, batch_id: int, schema) -> DataF
     """The state version written by the newest batch before ``batch_id``."""
     if not _exists(spark, root):
         return None
-    from pyspark.sql import types as T
     full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
     versions = spark.read.schema(full).option("basePath", root).parquet(root).where(F.col("batch") < batch_id)
     last = versions.agg(F.max("batch")).first()[0]
