@@ -57,16 +57,15 @@ def _step_terms() -> dict[str, Column]:
     return {"s0": g, "s1": g * d1, "s2": g * d1 * d1, "t0": h, "t1": h * d2, "t2": h * d2 * d2}
 
 
-def _block_sums(x: np.ndarray, c: np.ndarray, p: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    """The sums of :func:`_step_terms` for the values of one group."""
+def _block_terms(x: np.ndarray, c: np.ndarray, p: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """The columns of :func:`_step_terms` in NumPy."""
     d1, d2 = x - p["mu1"], x - p["mu2"]
     with np.errstate(all="ignore"):
         odds = np.log((1.0 - p["weight"]) * p["sigma1"] / (p["weight"] * p["sigma2"]))
         a = odds + 0.5 * (d1 / p["sigma1"]) ** 2 - 0.5 * (d2 / p["sigma2"]) ** 2
         g = c / (1.0 + np.exp(np.minimum(a, A_CAP)))
     h = c - g
-    sums = {"s0": g.sum(), "s1": g @ d1, "s2": g @ (d1 * d1), "t0": h.sum(), "t1": h @ d2, "t2": h @ (d2 * d2)}
-    return {k: np.array([v]) for k, v in sums.items()}
+    return {"s0": g, "s1": g * d1, "s2": g * d1 * d1, "t0": h, "t1": h * d2, "t2": h * d2 * d2}
 
 
 def _log_density(x: Column) -> Column:
@@ -84,12 +83,12 @@ def _step_terms_with_loglik() -> dict[str, Column]:
     return _step_terms() | {"loglik": F.col(COUNT) * _log_density(F.col(X))}
 
 
-def _block_sums_with_loglik(x: np.ndarray, c: np.ndarray, p: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+def _block_terms_with_loglik(x: np.ndarray, c: np.ndarray, p: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     with np.errstate(all="ignore"):
         a = np.log(p["weight"] / p["sigma1"]) - 0.5 * ((x - p["mu1"]) / p["sigma1"]) ** 2
         b = np.log((1.0 - p["weight"]) / p["sigma2"]) - 0.5 * ((x - p["mu2"]) / p["sigma2"]) ** 2
         density = np.logaddexp(a, b) - 0.5 * np.log(2 * np.pi)
-    return _block_sums(x, c, p) | {"loglik": np.array([c @ density])}
+    return _block_terms(x, c, p) | {"loglik": c * density}
 
 
 def _m_step(st, p, n, floor):
@@ -210,8 +209,8 @@ def gmm_fit(df: DataFrame, value: str, by: Sequence[str] = (), tol: float | None
         return table.assign(loglik=loglik, history=steps)
 
     start = None if init is None else init.select(*by, *[F.col(k).cast("double").alias(f"start_{k}") for k in PARAMS])
-    terms, block_sums = (_step_terms_with_loglik, _block_sums_with_loglik) if history else (_step_terms, _block_sums)
-    return fit_by_group(df, value, by, solve, terms, block_sums, schema, min_rows, start, block_values)
+    terms, block_terms = (_step_terms_with_loglik, _block_terms_with_loglik) if history else (_step_terms, _block_terms)
+    return fit_by_group(df, value, by, solve, terms, block_terms, schema, min_rows, start, block_values)
 
 
 def label_regimes(df: DataFrame, value: str, fits: DataFrame, by: Sequence[str]) -> DataFrame:

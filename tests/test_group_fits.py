@@ -3,9 +3,12 @@
 import math
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from sparkfit.operators import mixture, student_t
+from sparkfit.operators import iterate, mixture, student_t
 
 
 def sample(spark):
@@ -80,3 +83,32 @@ def test_degrees_of_freedom_root():
     root = student_t.solve_nu(c, hi, cap=None)
     left = student_t.digamma(root / 2) - np.log(root / 2) - 1 + c
     assert np.allclose(left[[0, 1, 3]], 0, atol=1e-9) and root[2] == pytest.approx(7.0)
+
+
+def many_series(spark):
+    rng = np.random.default_rng(8)
+    return spark.createDataFrame([(g, float(x)) for g in range(40) for x in (rng.standard_t(3, 30) * (1 + g % 3) + g).round(2)], "g int, x double")
+
+
+def test_small_groups_share_steps(spark):
+    def solve(moments, sums):
+        return pd.DataFrame({"n": moments["n"], "together": np.full(len(moments["n"]), len(moments["n"]))})
+
+    schema = "n long, together long"
+    fits = iterate.fit_by_group(many_series(spark), "x", ["g"], solve, dict, lambda x, c, p: {}, spark.createDataFrame([], schema).schema)
+    rows = fits.collect()
+    assert len(rows) == 40 and all(r["n"] == 30 for r in rows)
+    assert max(r["together"] for r in rows) > 1
+
+
+@pytest.mark.parametrize("fit", [
+    lambda df: student_t.t_fit(df, "x", by=["g"], history=True).params,
+], ids=["student_t"])
+def test_fit_does_not_depend_on_other_groups(spark, fit):
+    df = many_series(spark)
+    together = {r["g"]: r for r in fit(df).collect()}
+    for g in (3, 31):
+        alone = fit(df.where(F.col("g") == g)).first()
+        assert len(alone["history"]) == alone["iterations"] == together[g]["iterations"]
+        for a, b in zip(alone["history"], together[g]["history"]):
+            assert list(a) == pytest.approx(list(b), rel=1e-7)
