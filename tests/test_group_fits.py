@@ -101,6 +101,16 @@ def test_small_groups_share_steps(spark):
     assert max(r["together"] for r in rows) > 1
 
 
+def test_blocks_hold_whole_groups(monkeypatch):
+    monkeypatch.setattr(iterate, "TOGETHER", 3)
+    keys = [None, None, 1, 1, 1, 1, 1, 1, 1, 2, 3, 3]
+    batches = [pa.RecordBatch.from_pydict({"g": pa.array(keys[i:i + 2], pa.int64())}) for i in range(0, len(keys), 2)]
+    blocks = [[block["g"].slice(a, b - a).to_pylist() for a, b in zip(firsts, [*firsts[1:], len(block)])]
+              for block, firsts in iterate._whole_groups(batches, ["g"])]
+    assert len(blocks) > 1
+    assert [g for block in blocks for g in block] == [[None] * 2, [1] * 7, [2], [3] * 2]
+
+
 @pytest.mark.parametrize("fit", [
     lambda df: student_t.t_fit(df, "x", by=["g"], history=True).params,
 ], ids=["student_t"])
