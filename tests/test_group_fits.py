@@ -113,7 +113,8 @@ def test_blocks_hold_whole_groups(monkeypatch):
 
 @pytest.mark.parametrize("fit", [
     lambda df: student_t.t_fit(df, "x", by=["g"], history=True).params,
-], ids=["student_t"])
+    lambda df: mixture.gmm_fit(df, "x", by=["g"], history=True),
+], ids=["student_t", "mixture"])
 def test_fit_does_not_depend_on_other_groups(spark, fit):
     df = many_series(spark)
     together = {r["g"]: r for r in fit(df).collect()}
