@@ -12,3 +12,14 @@ from sparkfit.plans import points
 def test_tasks_of_samplers_hold_one_chunk(spark):
     keys = 20 * bayes.KEYS_PER_CHUNK
     assert bayes._spread(spark.range(keys), "id").rdd.getNumPartitions() >= 20
+
+
+def test_nearest_centres_hold_no_array_of_all_distances():
+    x, centres = np.random.default_rng(1).normal(size=(100_000, 2)), np.arange(16.0).reshape(8, 2)
+    tracemalloc.start()
+    clusters, distances = clustering._nearest(x, centres)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    every = ((x[:, None] - centres) ** 2).sum(axis=2)
+    assert np.array_equal(clusters, every.argmin(axis=1)) and np.array_equal(distances, every.min(axis=1))
+    assert peak < every.nbytes
