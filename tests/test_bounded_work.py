@@ -23,3 +23,19 @@ def test_nearest_centres_hold_no_array_of_all_distances():
     every = ((x[:, None] - centres) ** 2).sum(axis=2)
     assert np.array_equal(clusters, every.argmin(axis=1)) and np.array_equal(distances, every.min(axis=1))
     assert peak < every.nbytes
+
+
+@pytest.mark.parametrize("job", [
+    lambda *at: points.kmeans_cost_by_k(*at, k_max=3),
+], ids=["cost_by_k"])
+def test_points_are_packed_once(spark, sf0001, monkeypatch, job):
+    packed = []
+
+    class Counted(clustering.Blocks):
+        def __init__(self, *args, **options):
+            packed.append(self)
+            super().__init__(*args, **options)
+
+    monkeypatch.setattr(clustering, "Blocks", Counted)
+    assert job(spark, sf0001).count() == 2
+    assert len(packed) == 1
