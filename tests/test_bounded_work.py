@@ -39,3 +39,13 @@ def test_points_are_packed_once(spark, sf0001, monkeypatch, job):
     monkeypatch.setattr(clustering, "Blocks", Counted)
     assert job(spark, sf0001).count() == 2
     assert len(packed) == 1
+
+
+def test_vectors_are_made_of_few_rows_at_a_time(spark):
+    most = linalg.ROWS_AT_ONCE
+
+    def vectors(pdf):
+        assert len(pdf) <= most
+        return pdf[["id"]].to_numpy(float)
+
+    assert linalg.sum_vectors(spark.range(5 * most + 1).coalesce(1), [], vectors, 1)[()] == [5 * most * (5 * most + 1) / 2]
