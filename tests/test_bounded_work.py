@@ -27,7 +27,8 @@ def test_nearest_centres_hold_no_array_of_all_distances():
 
 @pytest.mark.parametrize("job", [
     lambda *at: points.kmeans_cost_by_k(*at, k_max=3),
-], ids=["cost_by_k"])
+    points.kmeans_report_job,
+], ids=["cost_by_k", "report"])
 def test_points_are_packed_once(spark, sf0001, monkeypatch, job):
     packed = []
 
