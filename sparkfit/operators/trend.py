@@ -12,6 +12,7 @@ the likelihood. A fit ends where the updates have come to rest.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import lgamma, log, pi
 from typing import NamedTuple
 
 import numpy as np
@@ -20,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkfit.functions.columns import is_finite
-from sparkfit.functions.special import digamma
+from sparkfit.functions.special import digamma_one
 from sparkfit.operators.blocks import TASK_NUMBERS, Blocks, Steps
-from sparkfit.operators.student_t import NU_CAP, default_start, loglik_constant, solve_nu
+from sparkfit.operators.student_t import NU_CAP, default_start, solve_nu_one
 
 DAY = 86_400_000_000.0  # microseconds
 PLAIN_STEPS = 30
@@ -60,7 +61,8 @@ class Sums(NamedTuple):
     log_density: float
 
     def loglik(self, at: Line) -> float:
-        return float(self.n * loglik_constant(at.nu, at.sigma) - (at.nu + 1) / 2 * self.log_density)
+        constant = lgamma((at.nu + 1) / 2) - lgamma(at.nu / 2) - log(at.nu * pi) / 2 - log(at.sigma)
+        return float(self.n * constant - (at.nu + 1) / 2 * self.log_density)
 
     def line_shift(self) -> tuple[float, float]:
         """Changes of level and slope that the weighted least squares ask for."""
@@ -81,8 +83,8 @@ def _row_sums(m: np.ndarray, at: Line) -> np.ndarray:
 
 def _updated(at: Line, sums: Sums) -> Line:
     level, slope = sums.line_shift()
-    c = (sums.u + sums.log_scale) / sums.n - float(digamma((at.nu + 1) / 2))
-    return Line(at.centre, at.level + level, at.slope + slope, float(np.sqrt(sums.urr / sums.n)), float(solve_nu(c, at.nu + 1)))
+    c = (sums.u + sums.log_scale) / sums.n - digamma_one((at.nu + 1) / 2)
+    return Line(at.centre, at.level + level, at.slope + slope, float(np.sqrt(sums.urr / sums.n)), solve_nu_one(c, at.nu + 1))
 
 
 def _steps(min_rows: int) -> Steps:

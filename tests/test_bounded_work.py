@@ -9,6 +9,11 @@ from sparkfit.operators import bayes, clustering, linalg, student_t
 from sparkfit.plans import points
 
 
+def test_single_degrees_of_freedom_equal_those_of_arrays():
+    c, hi = np.linspace(-3, 20, 200), np.linspace(1.01, 201, 200)
+    assert [student_t.solve_nu_one(a, b) for a, b in zip(c, hi)] == pytest.approx(student_t.solve_nu(c, hi), rel=1e-9)
+
+
 def test_tasks_of_samplers_hold_one_chunk(spark):
     keys = 20 * bayes.KEYS_PER_CHUNK
     assert bayes._spread(spark.range(keys), "id").rdd.getNumPartitions() >= 20
