@@ -47,6 +47,27 @@ def test_points_are_packed_once(spark, sf0001, monkeypatch, job):
     assert len(packed) == 1
 
 
+def test_starts_share_passes_over_the_points(spark):
+    class Spread(clustering.Blocks):
+        passes = 0
+
+        def fit(self, steps, sums):
+            return super().fit(steps, sums, task_numbers=0)
+
+        def _add(self, *args):
+            self.passes += 1
+            return super()._add(*args)
+
+    points = spark.range(64).selectExpr("array(double(id), double(id % 2)) AS c")
+    starts = [[[0.0, 0.0], [1.0, 0.0]], [[16.0, 0.0], [48.0, 0.0]]]
+    alone = [clustering.lloyd(points, "c", start) for start in starts]
+    with Spread(points, lambda pdf: linalg.stack(pdf["c"])) as packed:
+        shared = clustering.lloyd_all(points, "c", starts, packed=packed)
+    assert [rounds for _, rounds in shared] == [rounds for _, rounds in alone]
+    assert all(np.array_equal(a, b) for (a, _), (b, _) in zip(shared, alone))
+    assert packed.passes == max(rounds for _, rounds in alone)
+
+
 def test_vectors_are_made_of_few_rows_at_a_time(spark):
     most = linalg.ROWS_AT_ONCE
 
