@@ -29,7 +29,7 @@ PARAMETERS = {"normal": 2, "student_t": 3, "mixture": 5}
 def screened_readings(spark: SparkSession, folder: str, fits: DataFrame, cut: float) -> DataFrame:
     """Valid readings of the series in ``fits``, stored with whether the series' Student-t fit gives them a weight of at least ``cut``."""
     known = fits.where("mu is not null and sigma is not null and nu is not null").select("series_id", "mu", "sigma", "nu")
-    rows = samples.valid_readings(spark, folder).join(known, "series_id")
+    rows = samples.valid_readings(spark, folder, series=known).join(known, "series_id")
     weight = (F.col("nu") + 1) / (F.col("nu") + student_t.sq_dist(F.col("value"), F.col("mu"), F.col("sigma")))
     return write_table(rows.select("reading_id", "series_id", "value", (weight >= cut).alias("kept")), work_path(spark, "screened_readings"))
 
@@ -54,7 +54,7 @@ def screened_regimes_job(spark: SparkSession, folder: str, cut: float = 0.001, d
     step as ``history_path``. Series with fewer than ten readings left, or only
     equal ones, have no fit.
     """
-    fits = t_fit_by_series(spark, folder).join(samples.mixture_series(spark, folder, "mixture"), "series_id", "left_semi")
+    fits = t_fit_by_series(spark, folder, series=samples.mixture_series(spark, folder, "mixture"))
     sample = screened_readings(spark, folder, fits, cut)
     write_table(sample.where(~F.col("kept")).drop("kept"), dropped_path or work_path(spark, "dropped_readings"))
     found = _regimes(sample.where("kept"), fits)

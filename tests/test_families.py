@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from sparkfit.operators import student_t
 from sparkfit.plans import families
 
 
@@ -35,6 +36,18 @@ def test_regimes_without_glitches(spark, folder, tmp_path):
     assert history[-1].loglik == pytest.approx(r.loglik) and all(a.loglik <= b.loglik + 1e-9 for a, b in zip(history, history[1:]))
 
 
+def test_only_mixture_series_are_fitted(spark, folder, tmp_path, monkeypatch):
+    fitted, fit = [], student_t.t_fit
+
+    def watched(df, *args, **kwargs):
+        fitted.append({r.series_id for r in df.select("series_id").distinct().collect()})
+        return fit(df, *args, **kwargs)
+
+    monkeypatch.setattr(student_t, "t_fit", watched)
+    families.screened_regimes_job(spark, folder, dropped_path=str(tmp_path / "dropped"), history_path=str(tmp_path / "history"))
+    assert fitted == [{1, 4, 5}]
+
+
 def test_best_family(spark, folder, tmp_path):
     rows = families.series_family_job(spark, folder, history_path=str(tmp_path / "history")).collect()
     best = {r.series_id: r.model for r in rows if r.best}
