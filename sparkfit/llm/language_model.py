@@ -67,7 +67,7 @@ def count_pairs(texts: DataFrame, turn: int) -> DataFrame:
         held: list[tuple[np.ndarray, ...]] = []
         size = 0
         for batch in batches:
-            training = batch.column("training").to_numpy(zero_copy_only=False).astype(np.int64)
+            training = batch.column("training").to_numpy(zero_copy_only=False)
             for first, hashes, previous, bounds in tokens_of(batch.column("text")):
                 rows = len(bounds) - 1
                 due = turn_of(pair_hashes(previous, hashes)) == turn
@@ -81,8 +81,13 @@ def count_pairs(texts: DataFrame, turn: int) -> DataFrame:
 
     def tally(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         previous, words, training = map(np.concatenate, zip(*held))
-        _, first, places = np.unique(pair_hashes(previous, words), return_index=True, return_inverse=True)
-        counts = np.bincount(places, training).astype(np.int64)
+        held.clear()
+        pairs = pair_hashes(previous, words)
+        order = np.argsort(pairs)
+        pairs = pairs[order]
+        first = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])[:len(pairs)])
+        counts = np.add.reduceat(training[order], first, dtype=np.int64) if len(first) else np.zeros(0, dtype=np.int64)
+        first = order[first]
         return pa.RecordBatch.from_arrays([pa.array(previous[first].view(np.int64)), pa.array(words[first].view(np.int64)), pa.array(counts)],
                                           ["previous", "word", "n"])
 
