@@ -77,3 +77,12 @@ def test_invented_words_score_worse_than_held_out_text(spark, sf0001):
     rows = score_texts(docs.union(invented), F.col("base")).collect()
     per_token = {r.doc_id: r.score / r.n_tokens for r in rows}
     assert per_token[-1] < min(v for k, v in per_token.items() if k >= 0)
+
+
+def test_pairs_move_between_tasks_packed(spark):
+    docs = spark.createDataFrame([("a b, a c. b a a a b a b", True), ("a g", False)], "text string, training boolean")
+    counted = count_pairs(docs, 0).union(count_pairs(docs, 1))
+    model = fit_model(counted, WorkTables(spark, "test"), sweeps=1)
+    for table in (counted, *score_pairs(counted, model, frequent_words(model))):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(bucket" in plan and plan.count("hashpartitioning(") == plan.count("hashpartitioning(bucket")
